@@ -40,26 +40,22 @@ def build_session(master: str | None = None, app_name: str = "dugout",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the cluster in ``spark.checkpoint.dir``.
+    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Raises when it is unset: jobs that cut lineage must write to storage that
-    survives the loss of an executor, never to a machine-local folder.
+    When the session names none, a folder inside the warehouse (shared
+    storage on a cluster) is used and recorded in the setting, so every
+    later job of the session checkpoints to the same place.  A
+    machine-local temporary folder is never chosen.
     """
     value = spark.conf.get(CHECKPOINT_CONF, None)
     if not value:
-        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; name a shared folder for checkpoints")
-    spark.sparkContext.setCheckpointDir(value)
+        value = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        spark.conf.set(CHECKPOINT_CONF, value)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder, or ``fallback`` only when none is set."""
-    value = spark.conf.get(CHECKPOINT_CONF, None)
-    if not value:
-        spark.conf.set(CHECKPOINT_CONF, fallback)
-    return checkpoint_root(spark)
-
-
 def results_root(spark: SparkSession, data_dir: str, root: str | None = None) -> str:
     """Folder for the result tables derived from the tables in ``data_dir``.
 
