@@ -338,12 +338,26 @@ def annual_batting_average(batter_counts: DataFrame, game: DataFrame) -> DataFra
                     ratio(F.col("hits"), F.col("at_bats")).alias("batting_average")))
 
 
+def collapse_batter_lines(lines: DataFrame) -> DataFrame:
+    """Lines with at-bats and a game time, one row per batter and game.
+
+    ``lines`` carries ``batter``, ``game_id``, ``local_date``, ``Hit`` and
+    ``atBat``.  Hits and at-bats are summed over every line of the batter in
+    the game (repeats included), so later frames see each line as often as
+    it occurs.  The sums are combined map-side, so a placeholder batter with
+    many lines per game costs no more than any other.
+    """
+    return (lines.filter((F.col("atBat") > 0) & F.col("local_date").isNotNull())
+            .groupBy("batter", "game_id", "local_date")
+            .agg(F.sum(F.col("Hit").cast("long")).alias("hits"),
+                 F.sum(F.col("atBat").cast("long")).alias("at_bats")))
+
+
 def batter_game_lines(batter_counts: DataFrame, game: DataFrame) -> DataFrame:
-    """Lines with at-bats, collapsed to one row per batter and game with the game time.
+    """Batter lines with at-bats, one row per batter and game, joined to the game time.
 
-    Hits and at-bats are summed over every line of the batter in the game
-    (repeated lines included), so later windows see each line as often as it
-    occurs.  Games without a time are dropped.
+    Lines are summed per batter and game before the join, so the join moves
+    one row per batter-game rather than every line.
     """
     lines = (batter_counts.filter(F.col("atBat") > 0)
              .groupBy("batter", "game_id")
@@ -353,6 +367,25 @@ def batter_game_lines(batter_counts: DataFrame, game: DataFrame) -> DataFrame:
     return lines.join(timed, "game_id")
 
 
+def _rolling_ratio(collapsed: DataFrame, days: int, floor_to_midnight: bool, n_chunks: int) -> DataFrame:
+    if floor_to_midnight:
+        lower = F.date_sub(F.to_date("local_date"), days).cast("timestamp_ntz")
+    else:
+        lower = F.col("local_date") - F.make_dt_interval(F.lit(days))
+    sums = time_range_sums(collapsed, ["batter"], ["batter", "game_id"], "local_date", lower,
+                           {"hits": F.col("hits"), "at_bats": F.col("at_bats")}, n_chunks=n_chunks)
+    return (collapsed.select("batter", "game_id", "local_date")
+            .join(sums, ["batter", "game_id"])
+            .select("batter", "game_id", "local_date",
+                    ratio(F.col("hits"), F.col("at_bats")).alias("BA")))
+
+
+def rolling_average_from_lines(lines: DataFrame, days: int = 100, floor_to_midnight: bool = False,
+                               n_chunks: int = DEFAULT_CHUNKS) -> DataFrame:
+    """Trailing batting average from batter lines that already carry the game time."""
+    return _rolling_ratio(collapse_batter_lines(lines), days, floor_to_midnight, n_chunks)
+
+
 def rolling_batting_average(batter_counts: DataFrame, game: DataFrame, days: int = 100,
                             floor_to_midnight: bool = False,
                             n_chunks: int = DEFAULT_CHUNKS) -> DataFrame:
@@ -363,17 +396,7 @@ def rolling_batting_average(batter_counts: DataFrame, game: DataFrame, days: int
     including ``local_date``; both ends count, as do other games at the same
     instant.  Only lines with at-bats count.  One row per (batter, game_id).
     """
-    lines = batter_game_lines(batter_counts, game)
-    if floor_to_midnight:
-        lower = F.date_sub(F.to_date("local_date"), days).cast("timestamp_ntz")
-    else:
-        lower = F.col("local_date") - F.make_dt_interval(F.lit(days))
-    sums = time_range_sums(lines, ["batter"], ["batter", "game_id"], "local_date", lower,
-                           {"hits": F.col("hits"), "at_bats": F.col("at_bats")}, n_chunks=n_chunks)
-    return (lines.select("batter", "game_id", "local_date")
-            .join(sums, ["batter", "game_id"])
-            .select("batter", "game_id", "local_date",
-                    ratio(F.col("hits"), F.col("at_bats")).alias("BA")))
+    return _rolling_ratio(batter_game_lines(batter_counts, game), days, floor_to_midnight, n_chunks)
 
 
 def duplicate_keys(batter_counts: DataFrame, pitcher_counts: DataFrame) -> DataFrame:

@@ -13,10 +13,12 @@ them on DuckDB and compare.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.operators import baseball as bb
+from dugout.operators.stages import RollingBattingAverage
 from dugout.session import results_root
 from dugout.sources.sinks import overwrite_table, write_table_if_absent
 from dugout.sources.tables import read_table
@@ -339,6 +341,36 @@ def batting_average_tables(spark: SparkSession, data_dir: str, root: str | None
     return spark.read.parquet(f"{base}/rolling_100")
 
 
+def rolling_batting_transform(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Trailing 100-day batting average (frame floored to midnight) through the saved transform stage.
+
+    Both inputs are kept on disk for reuse; the stage is saved, loaded back
+    and applied, sorted by batter and game time.
+    """
+    batters = _t(spark, data_dir, "batter_counts").select("game_id", "batter", "atBat", "Hit")
+    games = _t(spark, data_dir, "game").select("game_id", "local_date")
+    batters = batters.persist(StorageLevel.DISK_ONLY)
+    games = games.persist(StorageLevel.DISK_ONLY)
+    path = f"{results_root(spark, data_dir, root)}/stages/rolling_batting_average"
+    RollingBattingAverage(days=100, floorToMidnight=True).write().overwrite().save(path)
+    return RollingBattingAverage.load(path).transform(batters.join(games, "game_id"))
+
+
+ROLLING_BATTING_TRANSFORM_SQL = """
+WITH lines AS (
+  SELECT b.batter, b.game_id, g.local_date, b.Hit, b.atBat
+  FROM batter_counts b JOIN game g ON g.game_id = b.game_id
+  WHERE b.atBat > 0 AND g.local_date IS NOT NULL),
+targets AS (SELECT DISTINCT batter, game_id, local_date FROM lines)
+SELECT t.batter, t.game_id, t.local_date, sum(l.Hit) / nullif(sum(l.atBat), 0) AS BA
+FROM targets t JOIN lines l
+  ON l.batter = t.batter
+ AND l.local_date BETWEEN CAST(CAST(t.local_date AS DATE) - INTERVAL 100 DAY AS TIMESTAMP) AND t.local_date
+GROUP BY t.batter, t.game_id, t.local_date
+ORDER BY t.batter, t.local_date
+"""
+
+
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Player-game keys seen on more than one line of the batter or pitcher tables."""
     return bb.duplicate_keys(_t(spark, data_dir, "batter_counts"), _t(spark, data_dir, "pitcher_counts"))

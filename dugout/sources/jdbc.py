@@ -19,27 +19,35 @@ def _source(table: str | None, query: str | None) -> str:
 
 
 def key_bounds(spark: SparkSession, url: str, key: str, table: str | None = None,
-               query: str | None = None, properties: dict[str, str] | None = None
-               ) -> tuple[int, int] | None:
-    """Minimum and maximum of ``key`` computed inside the database."""
-    bounds_sql = f"SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {_source(table, query)}"
+               query: str | None = None, properties: dict[str, str] | None = None,
+               quote: str = '"') -> tuple[int, int] | None:
+    """Minimum and maximum of ``key`` computed inside the database.
+
+    The key is quoted with ``quote`` (standard SQL double quotes by default)
+    so that lower-case column names keep their case.
+    """
+    k = f"{quote}{key}{quote}"
+    bounds_sql = f"SELECT MIN({k}) AS lo, MAX({k}) AS hi FROM {_source(table, query)}"
     opts = dict(properties or {})
     row = (spark.read.format("jdbc").options(**opts)
            .option("url", url).option("query", bounds_sql).load().collect()[0])
-    if row["lo"] is None:
+    if row[0] is None:
         return None
-    return int(row["lo"]), int(row["hi"])
+    return int(row[0]), int(row[1])
 
 
 def read_jdbc(spark: SparkSession, url: str, key: str, table: str | None = None,
               query: str | None = None, num_partitions: int = 8,
               bounds: tuple[int, int] | None = None,
               properties: dict[str, str] | None = None,
-              fetch_size: int = 10_000) -> DataFrame:
-    """Load a whole table, or the result of ``query``, in parallel key ranges."""
-    opts = dict(properties or {})
+              fetch_size: int = 10_000, quote: str = '"') -> DataFrame:
+    """Load a whole table, or the result of ``query``, in parallel key ranges.
+
+    Timestamps without time zone are read back as such.
+    """
+    opts = {"preferTimestampNTZ": "true", **dict(properties or {})}
     if bounds is None:
-        bounds = key_bounds(spark, url, key, table=table, query=query, properties=opts)
+        bounds = key_bounds(spark, url, key, table=table, query=query, properties=opts, quote=quote)
     reader = (spark.read.format("jdbc").options(**opts)
               .option("url", url)
               .option("dbtable", _source(table, query))
@@ -47,7 +55,7 @@ def read_jdbc(spark: SparkSession, url: str, key: str, table: str | None = None,
     if bounds is None:
         return reader.load()
     lo, hi = bounds
-    return (reader.option("partitionColumn", key)
+    return (reader.option("partitionColumn", f"{quote}{key}{quote}")
             .option("lowerBound", str(lo))
             .option("upperBound", str(hi + 1))
             .option("numPartitions", str(max(1, num_partitions)))

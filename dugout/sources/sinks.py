@@ -20,6 +20,11 @@ def _fs_path(spark: SparkSession, path: str):
     return fs, hadoop_path, jvm
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path, _ = _fs_path(spark, path)
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a completely written table."""
     fs, hadoop_path, jvm = _fs_path(spark, path)
