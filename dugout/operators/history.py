@@ -32,9 +32,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
+from dugout.session import checkpoint_root
+
 DEFAULT_CHUNKS = 64
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from there.
+
+    The ordered-history operators read their input several times (cut
+    points, windows, totals) and join derived tables back onto themselves;
+    without this every use would recompute the whole upstream plan.  A
+    reliable checkpoint also cuts the lineage, so a lost executor does not
+    force a recomputation from the raw tables.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def time_key(c: Column, dtype) -> Column:
     """A strictly increasing 64-bit number for a date or timestamp column."""
     if isinstance(dtype, TimestampNTZType):
@@ -79,7 +94,7 @@ def prefix_sums(df: DataFrame, entity: list[str], order: list[Column],
     of the measure over the entity's rows up to and including this one;
     NULL measure values count as 0.  Entity values must not be NULL.
     """
-    d = df.withColumn("_ck", chunk_key)
+    d = materialize(df.withColumn("_ck", chunk_key))
     if bounds is None:
         bounds = chunk_bounds(d, "_ck", n_chunks)
     d = d.withColumn("_chunk", chunk_of(F.col("_ck"), bounds)).drop("_ck")
@@ -136,6 +151,8 @@ def trailing_sums(df: DataFrame, entity: list[str], order: list[str],
     for m, c in measures.items():
         p = (p.withColumn(f"_prev_s_{m}", F.col(f"s_{m}") - F.coalesce(c, F.lit(0)))
              .withColumn(f"_prev_n_{m}", F.col(f"n_{m}") - c.isNotNull().cast("long")))
+    if any(n is not None for n in frames.values()):
+        p = materialize(p)
 
     for frame, n in frames.items():
         if n is None:
@@ -164,7 +181,7 @@ def previous_values(df: DataFrame, entity: list[str], order: list[str], columns:
     The first ``offset`` rows of an entity get NULL (like ``lag``).
     """
     cols, key = _order_key(df, order)
-    p = prefix_sums(df, entity, cols, {}, key, n_chunks=n_chunks)
+    p = materialize(prefix_sums(df, entity, cols, {}, key, n_chunks=n_chunks))
     lookup = p.select(*entity, (F.col("_pos") + F.lit(offset)).alias("_pos"),
                       *[F.col(c).alias(prefix + c) for c in columns])
     return p.join(lookup, [*entity, "_pos"], "left").drop("_pos")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from dugout.operators import baseball as bb
 from dugout.operators.stages import RollingBattingAverage
 from dugout.session import results_root
-from dugout.sources.sinks import overwrite_table, write_table_if_absent
+from dugout.sources.sinks import overwrite_table, table_exists, write_table_if_absent
 from dugout.sources.tables import read_table
 
 
@@ -194,8 +194,8 @@ def build_matchup_table(spark: SparkSession, data_dir: str, root: str | None = N
     windows and joins for the modelling steps that follow.
     """
     path = matchup_table_path(spark, data_dir, root)
-    table = bb.matchup_diff(**_game_tables(spark, data_dir))
-    write_table_if_absent(table.orderBy("game_id"), path)
+    if not table_exists(spark, path):
+        write_table_if_absent(bb.matchup_diff(**_game_tables(spark, data_dir)).orderBy("game_id"), path)
     return spark.read.parquet(path)
 
 
@@ -206,10 +206,10 @@ def matchup_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def matchup_side_features(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Home and away features side by side (table ``final_individual_features``)."""
-    tables = _game_tables(spark, data_dir)
-    table = bb.matchup_sides(pregame=_t(spark, data_dir, "pregame"), **tables)
     path = f"{results_root(spark, data_dir, root)}/final_individual_features"
-    write_table_if_absent(table.orderBy("game_id"), path)
+    if not table_exists(spark, path):
+        table = bb.matchup_sides(pregame=_t(spark, data_dir, "pregame"), **_game_tables(spark, data_dir))
+        write_table_if_absent(table.orderBy("game_id"), path)
     return spark.read.parquet(path).orderBy("game_id")
 
 
