@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-from conftest import assert_rows_close, data_root, duckdb_rows
+from compare import assert_rows_close, duckdb_rows
+from conftest import data_root
 from dugout.plans import analysis, features
 
 JOBS = [(features, n) for n in [
