@@ -132,7 +132,8 @@ def team_form(team_batting: DataFrame, team_pitching: DataFrame,
         {"hit": F.col("Hit").cast("long"), "ab": F.col("atBat").cast("long"),
          "runs": F.col("finalScore").cast("long"), "win": F.col("win").cast("long"),
          "allowed": F.col("opponent_finalScore").cast("long")},
-        {"t": TEAM_FRAME, "w": WIN_PCT_FRAME, "a": RUNS_ALLOWED_FRAME}, n_chunks=n_chunks)
+        {"t": TEAM_FRAME, "w": WIN_PCT_FRAME, "a": RUNS_ALLOWED_FRAME}, n_chunks=n_chunks,
+        materialize_input=False)
     batting = batting.select(
         "team_id", "game_id",
         ratio(F.col("t__hit"), F.col("t__ab")).alias("rolling_BA"),
@@ -146,7 +147,7 @@ def team_form(team_batting: DataFrame, team_pitching: DataFrame,
         ["team_id"], ["game_id"],
         {"on_base": (F.col("bullpenWalk") + F.col("bullpenIntentWalk") + F.col("bullpenHit")).cast("long"),
          "outs": F.col("bullpenOutsPlayed").cast("long")},
-        {"b": BULLPEN_FRAME}, n_chunks=n_chunks)
+        {"b": BULLPEN_FRAME}, n_chunks=n_chunks, materialize_input=False)
     bullpen = bullpen.select("team_id", "game_id",
                              ratio(F.col("b__on_base"), F.col("b__outs") / 3.0).alias("rolling_bullpen_whip"),
                              F.lit(True).alias("has_pitching"))
@@ -373,11 +374,9 @@ def _rolling_ratio(collapsed: DataFrame, days: int, floor_to_midnight: bool, n_c
     else:
         lower = F.col("local_date") - F.make_dt_interval(F.lit(days))
     sums = time_range_sums(collapsed, ["batter"], ["batter", "game_id"], "local_date", lower,
-                           {"hits": F.col("hits"), "at_bats": F.col("at_bats")}, n_chunks=n_chunks)
-    return (collapsed.select("batter", "game_id", "local_date")
-            .join(sums, ["batter", "game_id"])
-            .select("batter", "game_id", "local_date",
-                    ratio(F.col("hits"), F.col("at_bats")).alias("BA")))
+                           {"hits": F.col("hits"), "at_bats": F.col("at_bats")}, carry=["local_date"],
+                           n_chunks=n_chunks)
+    return sums.select("batter", "game_id", "local_date", ratio(F.col("hits"), F.col("at_bats")).alias("BA"))
 
 
 def rolling_average_from_lines(lines: DataFrame, days: int = 100, floor_to_midnight: bool = False,

@@ -16,8 +16,9 @@ job.  Here every such frame is expressed through prefix sums:
 4. A frame ``[i - n, i - 1]`` is ``P[i - 1] - P[i - n - 1]``; ``P[i - 1]`` is
    ``P[i]`` minus the current row, and ``P[i - n - 1]`` is an equi-join on
    ``(entity, position)``, which spreads evenly over the cluster.
-5. A time range ``[lo, t]`` is ``P(<= t) - P(< lo)``, read from two probe rows
-   sorted in among the data rows.
+5. A time range ``[lo, t]`` is ``P(<= t) - P(< lo)``: the data row's own
+   running sum over a RANGE frame, minus that of a probe row sorted in at
+   the lower bound.
 
 Integer measures stay exact (64-bit sums).  Double measures carry rounding of
 the order of the prefix magnitude times machine epsilon.
@@ -25,8 +26,7 @@ the order of the prefix magnitude times machine epsilon.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
+import uuid
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,16 +38,20 @@ DEFAULT_CHUNKS = 64
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and continue from there.
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder and read it back.
 
     The ordered-history operators read their input several times (cut
     points, windows, totals) and join derived tables back onto themselves;
     without this every use would recompute the whole upstream plan.  A
-    reliable checkpoint also cuts the lineage, so a lost executor does not
-    force a recomputation from the raw tables.
+    written table also cuts the lineage, so a lost executor does not force
+    a recomputation from the raw tables, and later reads prune columns.
+    (``Dataset.checkpoint`` would compute the plan twice: once to count and
+    once to write.)
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/tables/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def time_key(c: Column, dtype) -> Column:
@@ -76,33 +80,50 @@ def chunk_bounds(df: DataFrame, key: str, n_chunks: int, rel_error: float = 0.00
 
 
 def chunk_of(c: Column, bounds: list[float]) -> Column:
-    """Chunk number: how many cut points are ``<= c``; monotone in ``c``."""
-    if not bounds:
-        return F.lit(0)
-    return reduce(add, [(c >= F.lit(b)).cast("int") for b in bounds])
+    """Chunk number: how many cut points are ``<= c``; monotone in ``c``.
+
+    Evaluated as a balanced tree of comparisons (a binary search), so each
+    row costs about ``log2(n_chunks)`` comparisons.
+    """
+    def count(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(c >= F.lit(bounds[mid]), count(mid + 1, hi)).otherwise(count(lo, mid))
+    return count(0, len(bounds))
 
 
 def prefix_sums(df: DataFrame, entity: list[str], order: list[Column],
                 measures: dict[str, Column], chunk_key: Column,
                 n_chunks: int = DEFAULT_CHUNKS, bounds: list[float] | None = None,
-                pos_col: str = "_pos") -> DataFrame:
+                pos_col: str = "_pos", range_frame: bool = False,
+                materialize_input: bool = True) -> DataFrame:
     """Add a 0-based position within the entity and inclusive prefix sums.
 
     ``order`` must be a total order inside each entity for positions to be
     deterministic, and ``chunk_key`` a numeric column that is non-decreasing
     in that order.  Each measure ``m`` becomes a column ``m`` holding the sum
     of the measure over the entity's rows up to and including this one;
-    NULL measure values count as 0.  Entity values must not be NULL.
+    NULL measure values count as 0.  With ``range_frame`` (a single order
+    column) rows with equal order values are peers and all count, and no
+    position is added.  Entity values must not be NULL.  Set
+    ``materialize_input`` to False when ``df`` is a plain table scan, which
+    is cheaper to read twice than to copy.
     """
-    d = materialize(df.withColumn("_ck", chunk_key))
+    d = df.withColumn("_ck", chunk_key)
+    if materialize_input:
+        d = materialize(d)
     if bounds is None:
         bounds = chunk_bounds(d, "_ck", n_chunks)
     d = d.withColumn("_chunk", chunk_of(F.col("_ck"), bounds)).drop("_ck")
     for m, c in measures.items():
         d = d.withColumn(f"_v_{m}", F.coalesce(c, F.lit(0)))
     local = Window.partitionBy(*entity, "_chunk").orderBy(*order)
-    running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    d = d.withColumn("_lpos", F.row_number().over(local) - 1)
+    if range_frame:
+        running = local.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    else:
+        running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        d = d.withColumn("_lpos", F.row_number().over(local) - 1)
     for m in measures:
         d = d.withColumn(f"_l_{m}", F.sum(f"_v_{m}").over(running))
 
@@ -116,10 +137,11 @@ def prefix_sums(df: DataFrame, entity: list[str], order: list[Column],
         *[F.coalesce(F.sum(f"_t_{m}").over(before), F.lit(0)).alias(f"_o_{m}") for m in measures])
 
     out = d.join(offsets, [*entity, "_chunk"], "inner")
-    out = out.withColumn(pos_col, (F.col("_lpos") + F.col("_o_n")).cast("long"))
+    if not range_frame:
+        out = out.withColumn(pos_col, (F.col("_lpos") + F.col("_o_n")).cast("long")).drop("_lpos")
     for m in measures:
         out = out.withColumn(m, F.col(f"_l_{m}") + F.col(f"_o_{m}"))
-    drop = ["_chunk", "_lpos", "_o_n"] + [f"_{p}_{m}" for m in measures for p in ("v", "l", "o")]
+    drop = ["_chunk", "_o_n"] + [f"_{p}_{m}" for m in measures for p in ("v", "l", "o")]
     return out.drop(*drop)
 
 
@@ -130,7 +152,7 @@ def _order_key(df: DataFrame, order: list[str]) -> tuple[list[Column], Column]:
 
 def trailing_sums(df: DataFrame, entity: list[str], order: list[str],
                   measures: dict[str, Column], frames: dict[str, int | None],
-                  n_chunks: int = DEFAULT_CHUNKS) -> DataFrame:
+                  n_chunks: int = DEFAULT_CHUNKS, materialize_input: bool = True) -> DataFrame:
     """Sums of each measure over the previous rows of the same entity.
 
     ``frames`` maps a frame name to ``n`` (the previous ``n`` rows, the
@@ -138,7 +160,8 @@ def trailing_sums(df: DataFrame, entity: list[str], order: list[str],
     and measure ``m`` the result has ``f__m``, the sum over the frame's
     non-NULL terms (NULL when there are none), and ``f__rows``, the number of
     rows in the frame.  Rows are ordered by ``order`` within ``entity``; the
-    order must be total within an entity.
+    order must be total within an entity.  ``materialize_input=False`` is for
+    inputs that are plain table scans.
     """
     if not order:
         raise ValueError("trailing frames need an order")
@@ -147,7 +170,7 @@ def trailing_sums(df: DataFrame, entity: list[str], order: list[str],
     for m, c in measures.items():
         parts[f"s_{m}"] = c
         parts[f"n_{m}"] = c.isNotNull().cast("long")
-    p = prefix_sums(df, entity, cols, parts, key, n_chunks=n_chunks)
+    p = prefix_sums(df, entity, cols, parts, key, n_chunks=n_chunks, materialize_input=materialize_input)
     for m, c in measures.items():
         p = (p.withColumn(f"_prev_s_{m}", F.col(f"s_{m}") - F.coalesce(c, F.lit(0)))
              .withColumn(f"_prev_n_{m}", F.col(f"n_{m}") - c.isNotNull().cast("long")))
@@ -175,44 +198,49 @@ def trailing_sums(df: DataFrame, entity: list[str], order: list[str],
 
 def previous_values(df: DataFrame, entity: list[str], order: list[str], columns: list[str],
                     offset: int = 1, prefix: str = "prev_",
-                    n_chunks: int = DEFAULT_CHUNKS) -> DataFrame:
+                    n_chunks: int = DEFAULT_CHUNKS, materialize_input: bool = True) -> DataFrame:
     """Attach the values of ``columns`` from the entity's row ``offset`` positions earlier.
 
     The first ``offset`` rows of an entity get NULL (like ``lag``).
     """
     cols, key = _order_key(df, order)
-    p = materialize(prefix_sums(df, entity, cols, {}, key, n_chunks=n_chunks))
+    p = materialize(prefix_sums(df, entity, cols, {}, key, n_chunks=n_chunks,
+                                materialize_input=materialize_input))
     lookup = p.select(*entity, (F.col("_pos") + F.lit(offset)).alias("_pos"),
                       *[F.col(c).alias(prefix + c) for c in columns])
     return p.join(lookup, [*entity, "_pos"], "left").drop("_pos")
 
 
 def time_range_sums(df: DataFrame, entity: list[str], key: list[str], time_col: str,
-                    lower: Column, measures: dict[str, Column],
+                    lower: Column, measures: dict[str, Column], carry: list[str] | None = None,
                     n_chunks: int = DEFAULT_CHUNKS) -> DataFrame:
     """Per row, sums of measures over the entity's rows with ``lower <= time <= time``.
 
     ``key`` identifies rows uniquely.  Both ends are inclusive and the current
     row counts; rows sharing the current time count too.  Rows whose time or
-    lower bound is NULL get no result.  Returns ``key`` plus one column per
-    measure.
+    lower bound is NULL get no result.  Returns ``key``, the ``carry``
+    columns of the row and one column per measure.
+
+    The order key is ``2 t + 1`` for data rows and ``2 lo`` for one probe row
+    per data row at its lower bound.  A running sum over a RANGE frame then
+    gives, at a data row, every row at or before its time (ties included) and,
+    at its probe, every row strictly before the lower bound; the frame sum is
+    their difference.
     """
+    carry = [c for c in (carry or []) if c not in key]
     dtype = df.schema[time_col].dataType
     base = df.filter(F.col(time_col).isNotNull() & lower.isNotNull())
     t = time_key(F.col(time_col), dtype)
     lo = time_key(lower, dtype)
     rest = [k for k in key if k not in entity]
-    zeros = [F.lit(0).cast("long").alias(m) for m in measures]
-    nulls = [F.lit(None).cast(df.schema[k].dataType).alias(k) for k in rest]
-    data = base.select(*entity, *nulls, t.alias("_t"), F.lit(1).alias("_kind"),
-                       *[F.coalesce(c, F.lit(0)).alias(m) for m, c in measures.items()])
-    upper_probe = base.select(*entity, *rest, t.alias("_t"), F.lit(2).alias("_kind"), *zeros)
-    lower_probe = base.select(*entity, *rest, lo.alias("_t"), F.lit(0).alias("_kind"), *zeros)
-    rows = data.unionByName(upper_probe).unionByName(lower_probe)
-    p = prefix_sums(rows, entity, [F.col("_t"), F.col("_kind")],
-                    {f"c_{m}": F.col(m) for m in measures}, F.col("_t"), n_chunks=n_chunks)
-    probes = p.filter(F.col("_kind") != 1)
-    return probes.groupBy(*key).agg(*[
-        (F.sum(F.when(F.col("_kind") == 2, F.col(f"c_{m}")))
-         - F.sum(F.when(F.col("_kind") == 0, F.col(f"c_{m}")))).alias(m)
-        for m in measures])
+    data = base.select(*entity, *rest, *carry, (t * 2 + 1).alias("_k"), F.lit(1).alias("_kind"),
+                       *[F.coalesce(c, F.lit(0)).cast("long").alias(m) for m, c in measures.items()])
+    probe = base.select(*entity, *rest, *[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in carry],
+                        (lo * 2).alias("_k"), F.lit(0).alias("_kind"),
+                        *[F.lit(0).cast("long").alias(m) for m in measures])
+    p = prefix_sums(data.unionByName(probe), entity, [F.col("_k")],
+                    {f"c_{m}": F.col(m) for m in measures}, F.col("_k"), n_chunks=n_chunks, range_frame=True)
+    return p.groupBy(*key).agg(
+        *[F.max(F.when(F.col("_kind") == 1, F.col(c))).alias(c) for c in carry],
+        *[(F.sum(F.when(F.col("_kind") == 1, F.col(f"c_{m}")))
+           - F.sum(F.when(F.col("_kind") == 0, F.col(f"c_{m}")))).alias(m) for m in measures])
