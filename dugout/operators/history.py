@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
+from dugout.functions.columns import q
 from dugout.session import checkpoint_root
 
 DEFAULT_CHUNKS = 64
@@ -79,18 +80,21 @@ def chunk_bounds(df: DataFrame, key: str, n_chunks: int, rel_error: float = 0.00
     return sorted(set(float(c) for c in cuts if c is not None))
 
 
-def chunk_of(c: Column, bounds: list[float]) -> Column:
-    """Chunk number: how many cut points are ``<= c``; monotone in ``c``.
+def chunk_of(name: str, bounds: list[float]) -> Column:
+    """Chunk number of column ``name``: how many cut points are ``<= value``.
 
     Evaluated as a balanced tree of comparisons (a binary search), so each
-    row costs about ``log2(n_chunks)`` comparisons.
+    row costs about ``log2(n_chunks)`` comparisons.  The tree is built as one
+    SQL expression.
     """
-    def count(lo: int, hi: int) -> Column:
+    ref = q(name)
+
+    def count(lo: int, hi: int) -> str:
         if lo == hi:
-            return F.lit(lo)
+            return str(lo)
         mid = (lo + hi) // 2
-        return F.when(c >= F.lit(bounds[mid]), count(mid + 1, hi)).otherwise(count(lo, mid))
-    return count(0, len(bounds))
+        return f"CASE WHEN {ref} >= {bounds[mid]!r} THEN {count(mid + 1, hi)} ELSE {count(lo, mid)} END"
+    return F.expr(count(0, len(bounds)))
 
 
 def prefix_sums(df: DataFrame, entity: list[str], order: list[Column],
@@ -115,17 +119,17 @@ def prefix_sums(df: DataFrame, entity: list[str], order: list[Column],
         d = materialize(d)
     if bounds is None:
         bounds = chunk_bounds(d, "_ck", n_chunks)
-    d = d.withColumn("_chunk", chunk_of(F.col("_ck"), bounds)).drop("_ck")
-    for m, c in measures.items():
-        d = d.withColumn(f"_v_{m}", F.coalesce(c, F.lit(0)))
+    keep = [F.col(q(c)) for c in d.columns if c != "_ck"]
+    d = d.select(*keep, chunk_of("_ck", bounds).alias("_chunk"),
+                 *[F.coalesce(c, F.lit(0)).alias(f"_v_{m}") for m, c in measures.items()])
     local = Window.partitionBy(*entity, "_chunk").orderBy(*order)
     if range_frame:
         running = local.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        extra = []
     else:
         running = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        d = d.withColumn("_lpos", F.row_number().over(local) - 1)
-    for m in measures:
-        d = d.withColumn(f"_l_{m}", F.sum(f"_v_{m}").over(running))
+        extra = [(F.row_number().over(local) - 1).alias("_lpos")]
+    d = d.select("*", *extra, *[F.sum(f"_v_{m}").over(running).alias(f"_l_{m}") for m in measures])
 
     totals = d.groupBy(*entity, "_chunk").agg(
         F.count(F.lit(1)).alias("_t_n"),
@@ -137,12 +141,12 @@ def prefix_sums(df: DataFrame, entity: list[str], order: list[Column],
         *[F.coalesce(F.sum(f"_t_{m}").over(before), F.lit(0)).alias(f"_o_{m}") for m in measures])
 
     out = d.join(offsets, [*entity, "_chunk"], "inner")
+    internal = {"_chunk", "_o_n", "_lpos"} | {f"_{p}_{m}" for m in measures for p in ("v", "l", "o")}
+    cols = [F.col(q(c)) for c in out.columns if c not in internal and c not in measures]
     if not range_frame:
-        out = out.withColumn(pos_col, (F.col("_lpos") + F.col("_o_n")).cast("long")).drop("_lpos")
-    for m in measures:
-        out = out.withColumn(m, F.col(f"_l_{m}") + F.col(f"_o_{m}"))
-    drop = ["_chunk", "_o_n"] + [f"_{p}_{m}" for m in measures for p in ("v", "l", "o")]
-    return out.drop(*drop)
+        cols.append((F.col("_lpos") + F.col("_o_n")).cast("long").alias(pos_col))
+    cols += [(F.col(f"_l_{m}") + F.col(f"_o_{m}")).alias(m) for m in measures]
+    return out.select(*cols)
 
 
 def _order_key(df: DataFrame, order: list[str]) -> tuple[list[Column], Column]:
@@ -171,29 +175,30 @@ def trailing_sums(df: DataFrame, entity: list[str], order: list[str],
         parts[f"s_{m}"] = c
         parts[f"n_{m}"] = c.isNotNull().cast("long")
     p = prefix_sums(df, entity, cols, parts, key, n_chunks=n_chunks, materialize_input=materialize_input)
-    for m, c in measures.items():
-        p = (p.withColumn(f"_prev_s_{m}", F.col(f"s_{m}") - F.coalesce(c, F.lit(0)))
-             .withColumn(f"_prev_n_{m}", F.col(f"n_{m}") - c.isNotNull().cast("long")))
+    p = p.select("*", *[a for m, c in measures.items() for a in (
+        (F.col(f"s_{m}") - F.coalesce(c, F.lit(0))).alias(f"_prev_s_{m}"),
+        (F.col(f"n_{m}") - c.isNotNull().cast("long")).alias(f"_prev_n_{m}"))])
     if any(n is not None for n in frames.values()):
         p = materialize(p)
 
+    outputs = []
     for frame, n in frames.items():
         if n is None:
-            p = p.withColumn(f"{frame}__rows", F.col("_pos"))
-            for m in measures:
-                p = p.withColumn(f"{frame}__{m}", F.when(F.col(f"_prev_n_{m}") > 0, F.col(f"_prev_s_{m}")))
+            outputs.append(F.col("_pos").alias(f"{frame}__rows"))
+            outputs += [F.when(F.col(f"_prev_n_{m}") > 0, F.col(f"_prev_s_{m}")).alias(f"{frame}__{m}")
+                        for m in measures]
             continue
         lookup = p.select(*entity, (F.col("_pos") + F.lit(n + 1)).alias("_pos"),
-                          *[F.col(f"{k}").alias(f"_lk_{k}") for k in parts])
+                          *[F.col(k).alias(f"_lk{n}_{k}") for k in parts])
         p = p.join(lookup, [*entity, "_pos"], "left")
-        p = p.withColumn(f"{frame}__rows", F.least(F.col("_pos"), F.lit(n)))
+        outputs.append(F.least(F.col("_pos"), F.lit(n)).alias(f"{frame}__rows"))
         for m in measures:
-            s = F.col(f"_prev_s_{m}") - F.coalesce(F.col(f"_lk_s_{m}"), F.lit(0))
-            k = F.col(f"_prev_n_{m}") - F.coalesce(F.col(f"_lk_n_{m}"), F.lit(0))
-            p = p.withColumn(f"{frame}__{m}", F.when(k > 0, s))
-        p = p.drop(*[f"_lk_{k}" for k in parts])
-    drop = list(parts) + [f"_prev_{x}_{m}" for m in measures for x in ("s", "n")] + ["_pos"]
-    return p.drop(*drop)
+            s_ = F.col(f"_prev_s_{m}") - F.coalesce(F.col(f"_lk{n}_s_{m}"), F.lit(0))
+            k_ = F.col(f"_prev_n_{m}") - F.coalesce(F.col(f"_lk{n}_n_{m}"), F.lit(0))
+            outputs.append(F.when(k_ > 0, s_).alias(f"{frame}__{m}"))
+    internal = set(parts) | {f"_prev_{x}_{m}" for m in measures for x in ("s", "n")} | {"_pos"}
+    internal |= {f"_lk{n}_{k}" for n in frames.values() if n is not None for k in parts}
+    return p.select(*[F.col(q(c)) for c in p.columns if c not in internal], *outputs)
 
 
 def previous_values(df: DataFrame, entity: list[str], order: list[str], columns: list[str],
