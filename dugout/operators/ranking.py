@@ -147,15 +147,17 @@ def predictor_bins(rows: DataFrame, predictors: list[str], response: str,
     strings = [p for p in predictors if not profile[p]["numeric"] and profile[p]["k"] >= 1]
     parts = []
     if numeric:
-        items = []
-        for p in numeric:
-            k = profile[p]["k"]
-            intervals = 10 if k > min_levels else k - 1
-            b = left_closed_bin(clean(rows, p).cast("double"), F.lit(profile[p]["lo"]),
-                                F.lit(profile[p]["hi"]), intervals)
-            items.append(F.struct(F.lit(p).alias("predictor"), b.alias("bin")))
-        parts.append(rows.select(y.alias("y"), F.inline(F.array(*items)))
-                     .groupBy("predictor", "bin").agg(F.count(F.lit(1)).alias("n"), F.avg("y").alias("mean")))
+        # Stack first, carrying each predictor's edges as columns, so one bin
+        # expression serves every predictor.
+        items = F.array(*[F.struct(
+            F.lit(p).alias("predictor"), clean(rows, p).cast("double").alias("x"),
+            F.lit(float(profile[p]["lo"])).alias("lo"), F.lit(float(profile[p]["hi"])).alias("hi"),
+            F.lit(10 if profile[p]["k"] > min_levels else profile[p]["k"] - 1).alias("intervals"))
+            for p in numeric])
+        stacked = rows.select(y.alias("y"), F.inline(items))
+        binned = stacked.select("y", "predictor", left_closed_bin(
+            F.col("x"), F.col("lo"), F.col("hi"), F.col("intervals")).alias("bin"))
+        parts.append(binned.groupBy("predictor", "bin").agg(F.count(F.lit(1)).alias("n"), F.avg("y").alias("mean")))
     if strings:
         items = F.array(*[F.struct(F.lit(p).alias("predictor"), clean(rows, p).cast("string").alias("level"))
                           for p in strings])
@@ -224,9 +226,13 @@ def index_strings(df: DataFrame, predictors: list[str]) -> tuple[DataFrame, list
 
 
 def forest_importance(df: DataFrame, predictors: list[str], response: str, num_trees: int = 100,
-                      max_depth: int = 30, seed: int = 0, classifier: bool | None = None) -> DataFrame:
+                      max_depth: int = 12, seed: int = 0, classifier: bool | None = None) -> DataFrame:
     """Impurity importance of each predictor in one random forest (sums to 1).
 
+    Importance only needs the ranking of the split gains, so trees stop at
+    depth 12 by default; every extra level costs Spark one more pass over the
+    rows.
+
     Rows incomplete in any listed column are dropped.  String predictors
     enter as their sorted level index.  A two-valued response gets a
     classifier, anything else a regressor (unless ``classifier`` is given).

@@ -113,3 +113,12 @@ def test_dmr_weights_slip_after_an_empty_bin(spark):
     weighted = sum(counts.get(j + 1, 0) / 4 * (np.mean(bins[b]) - mu) ** 2 for j, b in enumerate(occupied))
     assert got["dmr_unweighted"] == pytest.approx(unweighted)
     assert got["dmr_weighted"] == pytest.approx(weighted)
+
+
+def test_screens_with_an_empty_family_give_empty_tables(spark):
+    df = spark.createDataFrame([(float(i), float(i % 7), float(i % 2)) for i in range(40)], "a double, b double, y double")
+    assert screening.screen_cont_cat(df, ["a", "b"], [], "y").count() == 0
+    assert screening.screen_cat_cat(df, [], "y").count() == 0
+    assert screening.screen_cont_cont(df, ["a", "b"], "y").count() == 1
+    assert association.cat_cat_pairs(df, []).count() == 0
+    assert association.cramers_v_matrix(df, []).count() == 0
