@@ -415,3 +415,33 @@ def duplicate_keys(batter_counts: DataFrame, pitcher_counts: DataFrame) -> DataF
             "n_rows", "n_distinct")
     return report(batter_counts, "batter_counts", "batter").unionByName(
         report(pitcher_counts, "pitcher_counts", "pitcher"))
+
+
+def head_to_head(game: DataFrame, team_batting: DataFrame, n_chunks: int = DEFAULT_CHUNKS) -> DataFrame:
+    """Per game, the home team's record in all earlier meetings of the same two teams.
+
+    Meetings are games with a batting row for both teams, ordered by
+    ``game_id`` within the unordered team pair (either side at home).
+    Returns ``game_id``, both team ids, ``prior_meetings``,
+    ``home_prior_wins`` and ``home_prior_win_pct`` (NULL before the first
+    meeting).  A tied game is a win for neither team.
+    """
+    wins = team_batting.select("game_id", "team_id", "win")
+    games = (game.select("game_id", "home_team_id", "away_team_id")
+             .join(wins.select("game_id", F.col("team_id").alias("home_team_id"), F.col("win").alias("home_win")),
+                   ["game_id", "home_team_id"])
+             .join(wins.select("game_id", F.col("team_id").alias("away_team_id"), F.col("win").alias("away_win")),
+                   ["game_id", "away_team_id"]))
+    low_home = F.col("home_team_id") <= F.col("away_team_id")
+    keyed = games.select(
+        "game_id", "home_team_id", "away_team_id",
+        F.least("home_team_id", "away_team_id").alias("team_low"),
+        F.greatest("home_team_id", "away_team_id").alias("team_high"),
+        F.when(low_home, F.col("home_win")).otherwise(F.col("away_win")).cast("long").alias("low_win"),
+        F.when(low_home, F.col("away_win")).otherwise(F.col("home_win")).cast("long").alias("high_win"))
+    h = trailing_sums(keyed, ["team_low", "team_high"], ["game_id"],
+                      {"low": F.col("low_win"), "high": F.col("high_win")}, {"all": None}, n_chunks=n_chunks)
+    home_wins = F.when(F.col("home_team_id") == F.col("team_low"), F.col("all__low")).otherwise(F.col("all__high"))
+    return h.select("game_id", "home_team_id", "away_team_id", F.col("all__rows").alias("prior_meetings"),
+                    F.coalesce(home_wins, F.lit(0)).cast("long").alias("home_prior_wins"),
+                    ratio(home_wins, F.col("all__rows")).alias("home_prior_win_pct"))

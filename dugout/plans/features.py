@@ -371,6 +371,30 @@ ORDER BY t.batter, t.local_date
 """
 
 
+def head_to_head_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Home team's wins and win share in earlier meetings of the same two teams, per game."""
+    return bb.head_to_head(_t(spark, data_dir, "game"), _t(spark, data_dir, "team_batting_counts"))
+
+
+HEAD_TO_HEAD_RECORD_SQL = """
+WITH g AS (
+  SELECT g.game_id, g.home_team_id, g.away_team_id, h.win AS home_win, a.win AS away_win,
+         least(g.home_team_id, g.away_team_id) AS lo, greatest(g.home_team_id, g.away_team_id) AS hi
+  FROM game g
+  JOIN team_batting_counts h ON h.game_id = g.game_id AND h.team_id = g.home_team_id
+  JOIN team_batting_counts a ON a.game_id = g.game_id AND a.team_id = g.away_team_id),
+f AS (
+  SELECT *, count(*) OVER w AS prior_meetings,
+         sum(CASE WHEN home_team_id = lo THEN home_win ELSE away_win END) OVER w AS low_wins,
+         sum(CASE WHEN home_team_id = lo THEN away_win ELSE home_win END) OVER w AS high_wins
+  FROM g WINDOW w AS (PARTITION BY lo, hi ORDER BY game_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT game_id, home_team_id, away_team_id, prior_meetings,
+       CAST(coalesce(CASE WHEN home_team_id = lo THEN low_wins ELSE high_wins END, 0) AS BIGINT) AS home_prior_wins,
+       (CASE WHEN home_team_id = lo THEN low_wins ELSE high_wins END) / nullif(prior_meetings, 0) AS home_prior_win_pct
+FROM f
+"""
+
+
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Player-game keys seen on more than one line of the batter or pitcher tables."""
     return bb.duplicate_keys(_t(spark, data_dir, "batter_counts"), _t(spark, data_dir, "pitcher_counts"))
