@@ -13,13 +13,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DoubleType, FloatType, NumericType, StringType, StructField,
+from pyspark.sql.types import (DoubleType, FloatType, NumericType, StructField,
                                StructType, LongType)
 
 from dugout.functions.bins import left_closed_bin, right_closed_bin, right_closed_edges
-from dugout.functions.columns import col, q
+from dugout.functions.columns import col
 from dugout.operators.history import prefix_sums
 
 CONTINUOUS_MIN_LEVELS = 5
