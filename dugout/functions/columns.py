@@ -33,3 +33,19 @@ def strip_unit_to_int(text: Column, unit: str) -> Column:
 
 def replace_text(text: Column, old: str, new: str) -> Column:
     return F.replace(text, F.lit(old), F.lit(new))
+
+
+def round_half_even(c: Column, digits: int = 4) -> Column:
+    """Round half to even (banker's rounding), as report tables print statistics."""
+    return F.bround(c, digits)
+
+
+def scientific(c: Column, digits: int = 6) -> Column:
+    """A p-value as text in scientific notation, e.g. ``1.234568e-05``."""
+    return F.when(c.isNotNull(), F.format_string(f"%.{digits}e", c.cast("double")))
+
+
+def pair_label(a: Column, b: Column) -> Column:
+    """``"a vs b"`` with spaces removed from the names, as pair tables label their rows."""
+    return F.concat_ws("vs", F.replace(a.cast("string"), F.lit(" "), F.lit("")),
+                       F.replace(b.cast("string"), F.lit(" "), F.lit("")))
