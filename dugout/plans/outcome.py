@@ -110,6 +110,27 @@ def selected_features(spark: SparkSession, data_dir: str) -> list[str]:
     return [r["feature"] for r in select_by_pvalue(spark, data_dir).collect()]
 
 
+CONSTANT = "_constant"
+
+
+def with_fallback(features: list[str], *frames: DataFrame) -> tuple[list[str], list[DataFrame]]:
+    """When no feature is selected, give models one constant column instead.
+
+    A model on a constant alone is the intercept-only model (a forest
+    predicts the training share of wins, a logit its intercept), which is
+    the right answer when no feature carries evidence.
+    """
+    if features:
+        return features, list(frames)
+    return [CONSTANT], [f.withColumn(CONSTANT, F.lit(1.0)) for f in frames]
+
+
+def _selected_inputs(spark: SparkSession, data_dir: str) -> tuple[list[str], DataFrame, DataFrame]:
+    features = selected_features(spark, data_dir)
+    features, (train, test) = with_fallback(features, training_rows(spark, data_dir), test_rows(spark, data_dir))
+    return features, train, test
+
+
 def time_series_folds(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """Expanding time folds over the training rows ordered by game id."""
     return mdl.time_series_folds(training_rows(spark, data_dir), "game_id", k).select(
@@ -137,11 +158,10 @@ def tuned_forest_pipeline(features: list[str], seed: int = 0):
 def forest_tuned(spark: SparkSession, data_dir: str, model_path: str | None = None,
                  retrain: bool = False) -> DataFrame:
     """Tuned forest on the selected features, saved and reused unless ``retrain``."""
-    features = selected_features(spark, data_dir)
-    train = training_rows(spark, data_dir)
+    features, train, test = _selected_inputs(spark, data_dir)
     path = model_path or _model_dir(spark, data_dir, "forest_tuned")
     model = mdl.fit_or_load(path, lambda: tuned_forest_pipeline(features).fit(train), retrain)
-    return mdl.score_binary(model, test_rows(spark, data_dir))
+    return mdl.score_binary(model, test)
 
 
 def _svm_model(train: DataFrame, features: list[str], c: float = 1.0, gamma: float | None = None,
@@ -156,11 +176,10 @@ def _svm_model(train: DataFrame, features: list[str], c: float = 1.0, gamma: flo
 def svm_classifier(spark: SparkSession, data_dir: str, model_path: str | None = None,
                    retrain: bool = False) -> DataFrame:
     """RBF-kernel classifier (C = 1, gamma = 1 / (p var)) on the selected, unscaled features."""
-    features = selected_features(spark, data_dir)
-    train = training_rows(spark, data_dir)
+    features, train, test = _selected_inputs(spark, data_dir)
     path = model_path or _model_dir(spark, data_dir, "svm_rbf")
     model = mdl.fit_or_load(path, lambda: _svm_model(train, features), retrain)
-    return mdl.score_binary(model, test_rows(spark, data_dir)).select("game_id", "label", "prediction")
+    return mdl.score_binary(model, test).select("game_id", "label", "prediction")
 
 
 def _search_logit(train: DataFrame, features: list[str], k: int = 4, draws: int = SEARCH_DRAWS,
@@ -183,8 +202,8 @@ def _search_logit(train: DataFrame, features: list[str], k: int = 4, draws: int
 def logit_random_search(spark: SparkSession, data_dir: str, model_path: str | None = None,
                         retrain: bool = False) -> DataFrame:
     """Ten logistic settings scored on four time folds; the best is refitted, saved and reused."""
-    features = selected_features(spark, data_dir)
-    train = training_rows(spark, data_dir).persist()
+    features, (train,) = with_fallback(selected_features(spark, data_dir), training_rows(spark, data_dir))
+    train = train.persist()
     try:
         results = _search_logit(train, features)
         best = max(range(len(results)), key=lambda i: (results[i][3], -i))
@@ -221,8 +240,8 @@ def _svm_setting_pipeline(features: list[str], c: float, gamma: float, kernel: s
 def model_random_search(spark: SparkSession, data_dir: str, k: int = 5, draws: int = SEARCH_DRAWS,
                         seed: int = SEARCH_SEED) -> DataFrame:
     """Ten forest and ten support-vector settings scored on five expanding time folds."""
-    features = selected_features(spark, data_dir)
-    train = training_rows(spark, data_dir).persist()
+    features, (train,) = with_fallback(selected_features(spark, data_dir), training_rows(spark, data_dir))
+    train = train.persist()
     n = train.count()
     folded = mdl.time_series_folds(train, "game_id", k).persist()
     rows = []
@@ -257,9 +276,7 @@ def saved_model_reuse(spark: SparkSession, data_dir: str, model_path: str | None
     run; ``prediction_after`` from the model loaded from ``model_path`` in a
     second run without retraining.  The two must agree on every row.
     """
-    features = selected_features(spark, data_dir)
-    train = training_rows(spark, data_dir)
-    test = test_rows(spark, data_dir)
+    features, train, test = _selected_inputs(spark, data_dir)
     path = model_path or _model_dir(spark, data_dir, "forest_reuse")
     first = mdl.fit_or_load(path, lambda: tuned_forest_pipeline(features).fit(train), retrain)
     second = mdl.fit_or_load(path, lambda: tuned_forest_pipeline(features).fit(train), False)
@@ -313,21 +330,23 @@ def game_outcome_model_comparison(spark: SparkSession, data_dir: str, retrain: b
         out.append(_metrics("forest_default", mdl.score_binary(forest, test), n_train, len(MATCHUP_FEATURES)))
         out.append(_metrics("logit_full", _logit_scores(test, full_terms, MATCHUP_FEATURES), n_train,
                             len(MATCHUP_FEATURES)))
+        chosen, (train, test) = with_fallback(chosen, train, test)
+        n_chosen = 0 if chosen == [CONSTANT] else len(chosen)
         if chosen:
             sel_terms = logit_terms(train, chosen)
-            out.append(_metrics("logit_selected", _logit_scores(test, sel_terms, chosen), n_train, len(chosen)))
+            out.append(_metrics("logit_selected", _logit_scores(test, sel_terms, chosen), n_train, n_chosen))
             results = _search_logit(train, chosen)
             best = max(range(len(results)), key=lambda i: (results[i][3], -i))
             c, penalty, max_iter, _ = results[best]
             tuned = mdl.fit_or_load(f"{base}/models/logit_tuned",
                                     lambda: mdl.logistic_pipeline(chosen, reg=1.0 / (c * n_train), l1=penalty == "l1",
                                                                   max_iter=max_iter).fit(train), retrain)
-            out.append(_metrics("logit_tuned", mdl.score_binary(tuned, test), n_train, len(chosen)))
+            out.append(_metrics("logit_tuned", mdl.score_binary(tuned, test), n_train, n_chosen))
             ftuned = mdl.fit_or_load(f"{base}/models/forest_tuned",
                                      lambda: tuned_forest_pipeline(chosen).fit(train), retrain)
-            out.append(_metrics("forest_tuned", mdl.score_binary(ftuned, test), n_train, len(chosen)))
+            out.append(_metrics("forest_tuned", mdl.score_binary(ftuned, test), n_train, n_chosen))
             svm = mdl.fit_or_load(f"{base}/models/svm_rbf", lambda: _svm_model(train, chosen), retrain)
-            out.append(_metrics("svm_rbf", mdl.score_binary(svm, test), n_train, len(chosen)))
+            out.append(_metrics("svm_rbf", mdl.score_binary(svm, test), n_train, n_chosen))
     finally:
         train.unpersist()
         test.unpersist()
