@@ -319,8 +319,8 @@ def game_outcome_model_comparison(spark: SparkSession, data_dir: str, retrain: b
     rows = prepared_rows(spark, data_dir)
     overwrite_table(rank_predictors(rows, MATCHUP_FEATURES, "label"), f"{base}/matchup_predictor_ranking")
     pair_screening(rows, MATCHUP_FEATURES, "label", f"{base}/matchup_pair_screening")
-    train = rows.filter(F.col("Year") != TEST_YEAR).persist()
-    test = rows.filter(F.col("Year") == TEST_YEAR).persist()
+    cached = [rows.filter(F.col("Year") != TEST_YEAR).persist(), rows.filter(F.col("Year") == TEST_YEAR).persist()]
+    train, test = cached
     try:
         n_train = train.count()
         full_terms = logit_terms(train, MATCHUP_FEATURES)
@@ -348,8 +348,8 @@ def game_outcome_model_comparison(spark: SparkSession, data_dir: str, retrain: b
             svm = mdl.fit_or_load(f"{base}/models/svm_rbf", lambda: _svm_model(train, chosen), retrain)
             out.append(_metrics("svm_rbf", mdl.score_binary(svm, test), n_train, n_chosen))
     finally:
-        train.unpersist()
-        test.unpersist()
+        for frame in cached:
+            frame.unpersist()
     return spark.createDataFrame(out, "model string, n_train bigint, n_test bigint, n_features int, "
                                       "accuracy double, auc double, tp bigint, fp bigint, tn bigint, fn bigint")
 
