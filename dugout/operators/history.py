@@ -26,8 +26,10 @@ the order of the prefix magnitude times machine epsilon.
 
 from __future__ import annotations
 
+import math
 import uuid
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
@@ -80,21 +82,26 @@ def chunk_bounds(df: DataFrame, key: str, n_chunks: int, rel_error: float = 0.00
     return sorted(set(float(c) for c in cuts if c is not None))
 
 
-def chunk_of(name: str, bounds: list[float]) -> Column:
-    """Chunk number of column ``name``: how many cut points are ``<= value``.
+def chunk_of(df: DataFrame, name: str, bounds: list[float], out: str = "_chunk") -> DataFrame:
+    """Add ``out``: how many cut points are ``<= name``; monotone in the value.
 
-    Evaluated as a balanced tree of comparisons (a binary search), so each
-    row costs about ``log2(n_chunks)`` comparisons.  The tree is built as one
-    SQL expression.
+    Spark ML's ``Bucketizer`` finds the range by binary search inside the
+    JVM, so the cost per row grows with ``log(n_chunks)`` and any number of
+    chunks can be used.
     """
-    ref = q(name)
+    if not bounds:
+        return df.withColumn(out, F.lit(0))
+    splits = [-math.inf] + list(bounds) + [math.inf]
+    tmp = f"{out}_d"
+    keyed = df.withColumn(f"{out}_key", F.col(q(name)).cast("double"))
+    bucketed = Bucketizer(splits=splits, inputCol=f"{out}_key", outputCol=tmp).transform(keyed)
+    return bucketed.withColumn(out, F.col(tmp).cast("int")).drop(tmp, f"{out}_key")
 
-    def count(lo: int, hi: int) -> str:
-        if lo == hi:
-            return str(lo)
-        mid = (lo + hi) // 2
-        return f"CASE WHEN {ref} >= {bounds[mid]!r} THEN {count(mid + 1, hi)} ELSE {count(lo, mid)} END"
-    return F.expr(count(0, len(bounds)))
+
+def chunks_for(rows: int, rows_per_chunk: int = 1_000_000, floor: int = DEFAULT_CHUNKS,
+               ceiling: int = 100_000) -> int:
+    """Chunk count for an order shared by all rows: about one chunk per ``rows_per_chunk`` rows."""
+    return max(floor, min(ceiling, rows // rows_per_chunk))
 
 
 def prefix_sums(df: DataFrame, entity: list[str], order: list[Column],
@@ -119,9 +126,8 @@ def prefix_sums(df: DataFrame, entity: list[str], order: list[Column],
         d = materialize(d)
     if bounds is None:
         bounds = chunk_bounds(d, "_ck", n_chunks)
-    keep = [F.col(q(c)) for c in d.columns if c != "_ck"]
-    d = d.select(*keep, chunk_of("_ck", bounds).alias("_chunk"),
-                 *[F.coalesce(c, F.lit(0)).alias(f"_v_{m}") for m, c in measures.items()])
+    d = chunk_of(d, "_ck", bounds).drop("_ck")
+    d = d.select("*", *[F.coalesce(c, F.lit(0)).alias(f"_v_{m}") for m, c in measures.items()])
     local = Window.partitionBy(*entity, "_chunk").orderBy(*order)
     if range_frame:
         running = local.rangeBetween(Window.unboundedPreceding, Window.currentRow)
