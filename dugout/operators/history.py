@@ -85,12 +85,22 @@ def chunk_bounds(df: DataFrame, key: str, n_chunks: int, rel_error: float = 0.00
 def chunk_of(df: DataFrame, name: str, bounds: list[float], out: str = "_chunk") -> DataFrame:
     """Add ``out``: how many cut points are ``<= name``; monotone in the value.
 
-    Spark ML's ``Bucketizer`` finds the range by binary search inside the
-    JVM, so the cost per row grows with ``log(n_chunks)`` and any number of
-    chunks can be used.
+    Both forms are a binary search.  Up to 127 cut points it is a balanced
+    CASE expression, which stays inside whole-stage generated code; beyond
+    that, Spark ML's ``Bucketizer`` searches the cut points in the JVM, so
+    any number of chunks can be used.
     """
     if not bounds:
         return df.withColumn(out, F.lit(0))
+    if len(bounds) <= 127:
+        ref = q(name)
+
+        def count(lo: int, hi: int) -> str:
+            if lo == hi:
+                return str(lo)
+            mid = (lo + hi) // 2
+            return f"CASE WHEN {ref} >= {float(bounds[mid])!r} THEN {count(mid + 1, hi)} ELSE {count(lo, mid)} END"
+        return df.withColumn(out, F.expr(count(0, len(bounds))).cast("int"))
     splits = [-math.inf] + list(bounds) + [math.inf]
     tmp = f"{out}_d"
     keyed = df.withColumn(f"{out}_key", F.col(q(name)).cast("double"))
