@@ -254,7 +254,7 @@ def pair_screening_report(spark: SparkSession, data_dir: str, root: str | None =
                           f"{results_root(spark, data_dir, root)}/passenger_pair_screening")
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ the same results stated in SQL
 
 def _nan_free(c: str, double: bool) -> str:
     return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END" if double else c
