@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 
 from pyspark.sql import SparkSession
 
@@ -40,19 +41,24 @@ def build_session(master: str | None = None, app_name: str = "dugout",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and intermediate tables.
 
-    When the session names none, a folder inside the warehouse (shared
-    storage on a cluster) is used and recorded in the setting, so every
-    later job of the session checkpoints to the same place.  A
-    machine-local temporary folder is never chosen.
+    This is the folder the cluster names in ``spark.checkpoint.dir``, or the
+    one set by ``SparkContext.setCheckpointDir``.  When there is neither, a
+    folder inside the warehouse is used.  That is refused on a cluster whose
+    warehouse is a local path, since each machine would write to its own disk.
     """
-    value = spark.conf.get(CHECKPOINT_CONF, None)
+    context = spark.sparkContext
+    value = spark.conf.get(CHECKPOINT_CONF, None) or context.getCheckpointDir()
     if not value:
-        value = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-        spark.conf.set(CHECKPOINT_CONF, value)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(value)
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        one_machine = context.master == "local" or context.master.startswith("local[")
+        if not one_machine and re.match(r"(file:|/)", warehouse):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all executors share; "
+                               f"the warehouse {warehouse} is a local path")
+        value = warehouse.rstrip("/") + "/_checkpoints"
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(value)
     return value.rstrip("/")
 
 
