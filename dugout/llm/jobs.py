@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm import language, near_duplicates, token_files, tokens
+from dugout.llm import language, near_duplicates, repeats, token_files, tokens
 from dugout.llm.tables import Scratch
 from dugout.sources.tables import read_table
 
@@ -29,3 +29,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents by near-equal sets of four-word shingles."""
     return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4)
+
+
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from all documents the 13-word passages that earlier documents have; digests of what is left."""
+    cleaned = repeats.without_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    kept = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "), F.lit(" "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
