@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm import language, near_duplicates, repeats, token_files, tokens
+from dugout.llm import language, near_duplicates, packing, repeats, token_files, tokens
 from dugout.llm.tables import Scratch
 from dugout.sources.tables import read_table
 
@@ -36,3 +36,8 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = repeats.without_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     kept = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "), F.lit(" "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 1024 tokens, each text closed by id 2."""
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), tokens.tokenizer_file(), 1024, end_id=2)
