@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm import language, near_duplicates, packing, repeats, token_files, tokens
+from dugout.llm import decontamination, language, near_duplicates, outliers, packing, repeats, token_files, tokens, toxicity
 from dugout.llm.tables import Scratch
 from dugout.sources.tables import read_table
 
@@ -41,3 +41,22 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1024 tokens, each text closed by id 2."""
     return packing.pack_documents(read_table(spark, data_dir, "documents"), tokens.tokenizer_file(), 1024, end_id=2)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge all documents by fixed limits and by their distance from others of the same language and source."""
+    return outliers.quality(read_table(spark, data_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents with a model that never saw the labels of a fifth of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").filter(~held_out)
+    model = toxicity.fit_toxicity(docs.join(labels, "doc_id", "left"))
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def document_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find all documents that contain items of the benchmark."""
+    return decontamination.benchmark_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

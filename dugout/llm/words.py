@@ -6,7 +6,7 @@ straight from the column's byte buffer, whole, in slices of a few megabytes.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,9 @@ BLANK = np.zeros(256, bool)
 BLANK[[32, 9, 10, 11, 12, 13]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+#: Letters and digits; every byte of a character beyond ASCII counts as one.
+SOLID = np.zeros(256, bool)
+SOLID[48:58] = SOLID[65:91] = SOLID[97:123] = SOLID[128:] = True
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -63,6 +66,15 @@ class Words:
         whole = np.flatnonzero(text[: len(total)] == text[n - 1:])
         return mixed(total[whole]), whole
 
+    def bare(self) -> Words:
+        """The same words without up to four other signs at either end; at least one byte of each stays."""
+        starts, lengths = self.starts.copy(), self.lengths.copy()
+        for _ in range(4):
+            lead = (lengths > 1) & ~SOLID[self.data[starts]]
+            starts, lengths = starts + lead, lengths - lead
+            lengths = lengths - ((lengths > 1) & ~SOLID[self.data[starts + lengths - 1]])
+        return replace(self, starts=starts, lengths=lengths)
+
     def text_of(self, word: np.ndarray) -> np.ndarray:
         """The text that each word (by its index) belongs to."""
         return np.searchsorted(self.first, word, side="right") - 1
