@@ -68,11 +68,13 @@ def without_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", t
     found = plain.mapInArrow(find_anchors, "anchor long, _doc long")
     shared = scratch.write(found.groupBy("anchor").agg(F.min("_doc").alias("a"), F.max("_doc").alias("b"))
                            .filter("a < b").select("anchor"), "shared")
+    scratch.release()
     per_doc = found.join(shared, "anchor", "left_semi").groupBy("_doc").agg(F.collect_set("anchor").alias("_anchors"))
     keep = [c for c in docs.columns if c not in ("n_words", "n_removed")]
     located = scratch.write(docs.select(*[F.col(f"`{c}`") for c in keep], F.col(id_col).cast("long").alias("_doc"))
                             .join(per_doc, "_doc", "left"), "located")
     scratch.drop("shared")
+    scratch.release()
 
     def cut(batches):
         """Segments: the words of all windows that share one anchor."""
@@ -102,6 +104,7 @@ def without_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", t
                              .mapInArrow(cut, "anchor long, content binary, digest binary, _doc long, start long"), "segments")
     distinct = scratch.write(segments.groupBy("digest").agg(F.first("anchor").alias("anchor"), F.first("content").alias("content"),
                                                             F.min("_doc").alias("_doc")), "distinct")
+    scratch.release()
     shards = max(1, -(-distinct.count() // SHARD_SEGMENTS))
 
     def search(batches):
