@@ -119,9 +119,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
 
     sets = scratch.write(plain.join(wanted, "doc_id", "left_semi").mapInArrow(sets_of, "doc_id long, shingles binary"), "sets")
 
+    scratch.release()
     # First one likely link for each set, to the candidate that most others share: this joins most copies at once.
     # Then whatever still leads from one component to another is compared in full.
-    popular = candidates.select(F.explode(F.array("a", "b")).alias("b")).groupBy("b").agg(F.count("*").alias("n"))
+    popular = candidates.groupBy("b").agg(F.count("*").alias("n"))
     directed = candidates.filter(F.col("alike") >= percent / 100).select("a", "b").join(popular, "b")
     first = (directed.groupBy("a").agg(F.max_by("b", F.struct("n", -F.col("b"))).alias("b")))
     links = scratch.write(compared(first, sets, percent), "links_1")

@@ -97,6 +97,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     encoded = scratch.write(plain.mapInArrow(encode, "doc_id long, width int, ids binary"), "encoded")
     counts = (encoded.select("width", "ids").mapInArrow(count, "id long, n long")
               .groupBy("id").agg(F.sum("n").alias("n")).toPandas().sort_values(["n", "id"], ascending=[False, True]))
+    scratch.release()
     by_rank = counts["id"].to_numpy(np.int64)
     spark.createDataFrame([(r, int(i)) for r, i in enumerate(by_rank)], "rank int, id long").coalesce(1).write.parquet(f"{path}/vocabulary")
     rank_of = np.zeros(int(by_rank.max(initial=0)) + 1, np.uint32)
