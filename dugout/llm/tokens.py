@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 
@@ -27,6 +28,19 @@ def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class Numbers(dict):
+    """Numbers chunks in the order they are first looked up; ``fresh`` lists those not encoded yet."""
+
+    def __init__(self):
+        super().__init__()
+        self.fresh: list[str] = []
+
+    def __missing__(self, chunk: str) -> int:
+        self.fresh.append(chunk)
+        self[chunk] = number = len(self)
+        return number
+
+
 class ChunkEncoder:
     """Encodes texts to ids, remembering at most ``limit`` distinct chunks."""
 
@@ -40,31 +54,29 @@ class ChunkEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.index: dict[str, int] = {}
+        self.numbers = Numbers()
         self.starts = np.zeros(1, np.int64)
         self.lengths = np.zeros(0, np.int64)
         self.pool = np.zeros(0, np.uint32)
 
-    def _learn(self, chunks: list[str]) -> None:
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+    def _learn(self) -> None:
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(self.numbers.fresh, add_special_tokens=False)]
+        self.numbers.fresh = []
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for part in ids for i in part), np.uint32, int(lengths.sum()))
-        self.index.update(zip(chunks, range(len(self.index), len(self.index) + len(chunks))))
+        flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum()))
         self.lengths = np.concatenate([self.lengths, lengths])
         self.starts = np.concatenate([[0], np.cumsum(self.lengths)])
         self.pool = np.concatenate([self.pool, flat])
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts one after another, and the number of ids of each (0 for null)."""
-        if len(self.index) > self.limit:
+        if len(self.numbers) > self.limit:
             self._forget()
         parts = [self._chunks(t) if t else [] for t in texts]
-        fresh = list(dict.fromkeys(c for part in parts for c in part if c not in self.index))
-        if fresh:
-            self._learn(fresh)
-        look = self.index.__getitem__
         sizes = np.fromiter(map(len, parts), np.int64, len(parts))
-        which = np.fromiter((i for part in parts for i in map(look, part)), np.int64, int(sizes.sum()))
+        which = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(parts)), np.int64, int(sizes.sum()))
+        if self.numbers.fresh:
+            self._learn()
         lengths = self.lengths[which]
         ends = np.cumsum(lengths)
         total = int(ends[-1]) if len(ends) else 0

@@ -96,7 +96,7 @@ def write_warc(records: DataFrame, path: str) -> None:
 
     # The writer ends each row with a line feed, which is the last byte of a record.
     lines = records.select("headers", "block").mapInArrow(run, "record binary").select(F.col("record").cast("string"))
-    lines.write.option("lineSep", "\n").option("compression", "gzip").text(path)
+    lines.write.option("lineSep", "\n").option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED").text(path)
 
 
 def page_text(page: str) -> str:
