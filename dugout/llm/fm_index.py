@@ -45,6 +45,7 @@ class WaveletTree:
 class FMIndex:
     """Counts and places of patterns of up to ``depth`` symbols.
 
+    The indexed sequence must end in a 0, and patterns must have none.
     Suffixes are sorted by their first ``depth`` symbols at least, which is all
     that patterns of that length need.
     """

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 UNKNOWN = "und"
 WINDOW = 192
@@ -172,9 +173,9 @@ def predict_language(docs: DataFrame, model: ByteNetwork, text_col: str = "text"
                                              names=[*batch.schema.names[:-1], lang_col, score_col])
 
     keep = [c for c in docs.columns if c not in (lang_col, score_col)]
-    fields = ", ".join(f"`{c.replace('`', '``')}` {docs.schema[c].dataType.simpleString()}" for c in keep)
+    schema = StructType([*(docs.schema[c] for c in keep), StructField(lang_col, StringType()), StructField(score_col, DoubleType())])
     read = docs.select(*[F.col(f"`{c}`") for c in keep], F.col(text_col).cast("string").alias("_text_read"))
-    return read.mapInArrow(predict, f"{fields}, `{lang_col}` string, `{score_col}` double")
+    return read.mapInArrow(predict, schema)
 
 
 def mean_log_probabilities(model: ByteNetwork, tables, texts: list[np.ndarray]):

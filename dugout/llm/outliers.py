@@ -55,7 +55,7 @@ def text_counts(column: pa.Array) -> dict[str, np.ndarray]:
             "n_repeat_words": covered[words.first[1:]] - covered[words.first[:-1]]}
 
 
-def quality(docs: DataFrame, cutoff: float = 60.0, steps: int = 3, least_group: int = 40, id_col: str = "doc_id",
+def quality(docs: DataFrame, cutoff: float = 40.0, steps: int = 3, least_group: int = 40, id_col: str = "doc_id",
             text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
     """Judge every document by fixed limits and by its distance from its language and source.
 

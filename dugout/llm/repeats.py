@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from dugout.llm.fm_index import FMIndex
 from dugout.llm.tables import Scratch
@@ -52,7 +53,11 @@ def without_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", t
     spaces; any other text stays as it is.  Null, empty and short texts have no
     window and lose nothing.  Ids must be unique integers.
     """
-    spark, scratch = docs.sparkSession, Scratch(docs.sparkSession)
+    scratch = Scratch(docs.sparkSession)
+    names = [c for c in docs.columns if c not in ("n_words", "n_removed")]
+    id_col, text_col = (f"c{names.index(c)}" for c in (id_col, text_col))
+    docs = docs.select(*[F.col(f"`{c}`") for c in names]).toDF(*[f"c{i}" for i in range(len(names))])  # so that no name clashes
+    keep = docs.columns
     plain = docs.select(F.col(id_col).cast("long").alias("_doc"), F.col(text_col).cast("string").alias("_text"))
 
     def find_anchors(batches):
@@ -70,8 +75,7 @@ def without_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", t
                            .filter("a < b").select("anchor"), "shared")
     scratch.release()
     per_doc = found.join(shared, "anchor", "left_semi").groupBy("_doc").agg(F.collect_set("anchor").alias("_anchors"))
-    keep = [c for c in docs.columns if c not in ("n_words", "n_removed")]
-    located = scratch.write(docs.select(*[F.col(f"`{c}`") for c in keep], F.col(id_col).cast("long").alias("_doc"))
+    located = scratch.write(docs.select("*", F.col(id_col).cast("long").alias("_doc"))
                             .join(per_doc, "_doc", "left"), "located")
     scratch.drop("shared")
     scratch.release()
@@ -159,12 +163,13 @@ def without_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", t
             columns = [pa.array(texts, pa.string()) if c == text_col else batch.column(c) for c in keep]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(all_words, pa.int64()), pa.array(gone, pa.int64())], [*keep, "n_words", "n_removed"])
 
-    schema = ", ".join([f"`{c}` {'string' if c == text_col else docs.schema[c].dataType.simpleString()}" for c in keep] + ["n_words long, n_removed long"])
+    schema = StructType([StructField(c, StringType() if c == text_col else docs.schema[c].dataType) for c in keep]
+                        + [StructField(c, LongType()) for c in ("n_words", "n_removed")])
     text = F.col(text_col).cast("string").alias("_text")
-    others = [F.col(f"`{c}`") for c in keep if c != text_col]
+    others = [F.col(c) for c in keep if c != text_col]
     whole = located.filter("_anchors is null").select(*others, text, F.lit(None).cast("array<struct<start:long,hit:array<boolean>>>").alias("_repeats"))
     touched = suspects.join(repeats, "_doc", "left").select(*others, text, "_repeats")
-    return whole.mapInArrow(remove, schema).union(touched.mapInArrow(remove, schema))
+    return whole.mapInArrow(remove, schema).union(touched.mapInArrow(remove, schema)).toDF(*names, "n_words", "n_removed")
 
 
 def pair_keys(text: np.ndarray, value: np.ndarray) -> np.ndarray:
