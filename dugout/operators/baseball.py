@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dugout.functions.columns import ratio, replace_text, strip_unit_to_int
-from dugout.operators.history import DEFAULT_CHUNKS, previous_values, time_range_sums, trailing_sums
+from dugout.operators.history import previous_values, time_range_sums, trailing_sums
 
 # Count columns of a starter line, in the order that decides which of several
 # differing lines for one pitcher and game is kept (largest first).
@@ -74,7 +74,26 @@ def _starter_measures(grain: DataFrame) -> dict[str, Column]:
     }
 
 
-def starter_features(grain: DataFrame, n_chunks: int = DEFAULT_CHUNKS) -> DataFrame:
+def corrected_starter_rates(grain: DataFrame) -> DataFrame:
+    """Trailing rates of each start by their textbook formulas, over the pitcher's previous 11 starts.
+
+    Nothing of the current start enters its row.  Sums skip their own NULL
+    terms; empty frames and zero denominators give NULL.
+    """
+    k = F.col("Strikeout") + F.col("Strikeout_DP") + F.col("Strikeout_TP")
+    bb = F.col("Walk") + F.col("Intent_Walk")
+    terms = {"k": k, "outs": F.col("outsPlayed"), "hr": F.col("Home_Run"), "hit": F.col("Hit"), "hit_bb": F.col("Hit") + bb,
+             "ab": F.col("atBat"), "bb": bb, "fip": 13 * F.col("Home_Run") + 3 * (F.col("Hit_By_Pitch") + F.col("Walk")) - 2 * k}
+    sums = trailing_sums(grain, ["pitcher"], ["game_id"], {n: c.cast("long") for n, c in terms.items()}, {"r": PITCHER_FRAME})
+    s = {n: F.col(f"r__{n}") for n in terms}
+    innings = s["outs"] / 3.0
+    return sums.select(
+        "pitcher", "game_id", ratio(9 * s["k"], innings).alias("rolling_k9"), ratio(9 * s["hr"], innings).alias("rolling_hr9"),
+        ratio(9 * s["hit"], innings).alias("rolling_hits9"), ratio(s["hit_bb"], innings).alias("rolling_whip"),
+        ratio(s["hit"], s["ab"]).alias("rolling_oba"), (ratio(s["fip"], innings) + 3.2).alias("rolling_fip"), ratio(s["k"], s["bb"]).alias("rolling_kbb"))
+
+
+def starter_features(grain: DataFrame, n_chunks: int | None = None) -> DataFrame:
     """All per-start pitcher features from the starter grain, one row per (pitcher, game_id).
 
     Rolling features use the previous 11 starts, career features every
@@ -115,7 +134,7 @@ def starter_features(grain: DataFrame, n_chunks: int = DEFAULT_CHUNKS) -> DataFr
 
 
 def team_form(team_batting: DataFrame, team_pitching: DataFrame,
-              n_chunks: int = DEFAULT_CHUNKS) -> DataFrame:
+              n_chunks: int | None = None) -> DataFrame:
     """Per team and game: trailing batting average, runs scored and allowed,
     win share and bullpen WHIP over the team's previous games.
 
@@ -167,7 +186,7 @@ def parse_wind(text: Column) -> Column:
 
 
 def weather_changes(boxscore: DataFrame, game: DataFrame, team_batting: DataFrame,
-                    n_chunks: int = DEFAULT_CHUNKS) -> DataFrame:
+                    n_chunks: int | None = None) -> DataFrame:
     """Per team and game: parsed temperature and wind and their change since
     the team's previous row (rows of a team ordered by ``game_id``)."""
     rows = (boxscore.select("game_id", "temp", "wind")
@@ -232,7 +251,7 @@ def _team_side_features(game: DataFrame, team_batting: DataFrame, team_pitching:
 
 def matchup_frame(games: DataFrame, game: DataFrame, pitcher_counts: DataFrame,
                   team_batting: DataFrame, team_pitching: DataFrame, boxscore: DataFrame,
-                  n_chunks: int = DEFAULT_CHUNKS) -> DataFrame:
+                  n_chunks: int | None = None) -> DataFrame:
     """``games`` (one row per game with the matchup keys) extended with home and
     away feature structs: ``ph``/``pa`` for the starters and ``th``/``ta`` for
     the teams.  Games lacking a starter grain row or a team row on either side
@@ -253,7 +272,7 @@ def matchup_frame(games: DataFrame, game: DataFrame, pitcher_counts: DataFrame,
 
 def matchup_diff(game: DataFrame, pitcher_counts: DataFrame, team_batting: DataFrame,
                  team_pitching: DataFrame, boxscore: DataFrame,
-                 n_chunks: int = DEFAULT_CHUNKS) -> DataFrame:
+                 n_chunks: int | None = None) -> DataFrame:
     """The per-game home-minus-away feature table (26 columns), unordered.
 
     One row per game with a box score, a starter grain row for both listed
@@ -286,7 +305,7 @@ PITCHER_SIDES = [
 
 def matchup_sides(game: DataFrame, pitcher_counts: DataFrame, team_batting: DataFrame,
                   team_pitching: DataFrame, boxscore: DataFrame, pregame: DataFrame,
-                  n_chunks: int = DEFAULT_CHUNKS) -> DataFrame:
+                  n_chunks: int | None = None) -> DataFrame:
     """Home and away features side by side per game, with runs allowed, the
     announced start time and weather change; games need a pregame row too."""
     games = (game.join(boxscore.select("game_id", "winner_home_or_away"), "game_id")
@@ -380,14 +399,14 @@ def _rolling_ratio(collapsed: DataFrame, days: int, floor_to_midnight: bool, n_c
 
 
 def rolling_average_from_lines(lines: DataFrame, days: int = 100, floor_to_midnight: bool = False,
-                               n_chunks: int = DEFAULT_CHUNKS) -> DataFrame:
+                               n_chunks: int | None = None) -> DataFrame:
     """Trailing batting average from batter lines that already carry the game time."""
     return _rolling_ratio(collapse_batter_lines(lines), days, floor_to_midnight, n_chunks)
 
 
 def rolling_batting_average(batter_counts: DataFrame, game: DataFrame, days: int = 100,
                             floor_to_midnight: bool = False,
-                            n_chunks: int = DEFAULT_CHUNKS) -> DataFrame:
+                            n_chunks: int | None = None) -> DataFrame:
     """Each batter's hits over at-bats in the trailing ``days`` days, per game.
 
     The frame runs from ``local_date - days`` (or, with ``floor_to_midnight``,
@@ -417,7 +436,7 @@ def duplicate_keys(batter_counts: DataFrame, pitcher_counts: DataFrame) -> DataF
         report(pitcher_counts, "pitcher_counts", "pitcher"))
 
 
-def head_to_head(game: DataFrame, team_batting: DataFrame, n_chunks: int = DEFAULT_CHUNKS) -> DataFrame:
+def head_to_head(game: DataFrame, team_batting: DataFrame, n_chunks: int | None = None) -> DataFrame:
     """Per game, the home team's record in all earlier meetings of the same two teams.
 
     Meetings are games with a batting row for both teams, ordered by

@@ -37,7 +37,7 @@ from pyspark.sql.types import DateType, NumericType, TimestampNTZType, Timestamp
 from dugout.functions.columns import q
 from dugout.session import checkpoint_root
 
-DEFAULT_CHUNKS = 64
+LEAST_CHUNKS = 64
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -85,38 +85,26 @@ def chunk_bounds(df: DataFrame, key: str, n_chunks: int, rel_error: float = 0.00
 def chunk_of(df: DataFrame, name: str, bounds: list[float], out: str = "_chunk") -> DataFrame:
     """Add ``out``: how many cut points are ``<= name``; monotone in the value.
 
-    Both forms are a binary search.  Up to 127 cut points it is a balanced
-    CASE expression, which stays inside whole-stage generated code; beyond
-    that, Spark ML's ``Bucketizer`` searches the cut points in the JVM, so
-    any number of chunks can be used.
+    Spark ML's ``Bucketizer`` searches the cut points, so there can be any
+    number.  NULL comes first in an ascending order and goes to chunk 0; NaN
+    comes last.
     """
     if not bounds:
         return df.withColumn(out, F.lit(0))
-    if len(bounds) <= 127:
-        ref = q(name)
-
-        def count(lo: int, hi: int) -> str:
-            if lo == hi:
-                return str(lo)
-            mid = (lo + hi) // 2
-            return f"CASE WHEN {ref} >= {float(bounds[mid])!r} THEN {count(mid + 1, hi)} ELSE {count(lo, mid)} END"
-        return df.withColumn(out, F.expr(count(0, len(bounds))).cast("int"))
     splits = [-math.inf] + list(bounds) + [math.inf]
-    tmp = f"{out}_d"
-    keyed = df.withColumn(f"{out}_key", F.col(q(name)).cast("double"))
-    bucketed = Bucketizer(splits=splits, inputCol=f"{out}_key", outputCol=tmp).transform(keyed)
-    return bucketed.withColumn(out, F.col(tmp).cast("int")).drop(tmp, f"{out}_key")
+    keyed = df.withColumn(f"{out}_key", F.coalesce(F.col(q(name)).cast("double"), F.lit(-math.inf)))
+    search = Bucketizer(splits=splits, inputCol=f"{out}_key", outputCol=f"{out}_d", handleInvalid="keep")
+    return search.transform(keyed).withColumn(out, F.col(f"{out}_d").cast("int")).drop(f"{out}_d", f"{out}_key")
 
 
-def chunks_for(rows: int, rows_per_chunk: int = 1_000_000, floor: int = DEFAULT_CHUNKS,
-               ceiling: int = 100_000) -> int:
-    """Chunk count for an order shared by all rows: about one chunk per ``rows_per_chunk`` rows."""
-    return max(floor, min(ceiling, rows // rows_per_chunk))
+def chunks_for(rows: int, rows_per_chunk: int = 1_000_000) -> int:
+    """How many chunks to cut an order into: one per ``rows_per_chunk`` rows, and a few dozen at least."""
+    return max(LEAST_CHUNKS, -(-rows // rows_per_chunk))
 
 
 def prefix_sums(df: DataFrame, entity: list[str], order: list[Column],
                 measures: dict[str, Column], chunk_key: Column,
-                n_chunks: int = DEFAULT_CHUNKS, bounds: list[float] | None = None,
+                n_chunks: int | None = None, bounds: list[float] | None = None,
                 pos_col: str = "_pos", range_frame: bool = False,
                 materialize_input: bool = True) -> DataFrame:
     """Add a 0-based position within the entity and inclusive prefix sums.
@@ -125,7 +113,8 @@ def prefix_sums(df: DataFrame, entity: list[str], order: list[Column],
     deterministic, and ``chunk_key`` a numeric column that is non-decreasing
     in that order.  Each measure ``m`` becomes a column ``m`` holding the sum
     of the measure over the entity's rows up to and including this one;
-    NULL measure values count as 0.  With ``range_frame`` (a single order
+    NULL measure values count as 0.  The order is cut into ``n_chunks``
+    ranges, by default as many as the number of rows asks for.  With ``range_frame`` (a single order
     column) rows with equal order values are peers and all count, and no
     position is added.  Entity values must not be NULL.  Set
     ``materialize_input`` to False when ``df`` is a plain table scan, which
@@ -135,7 +124,7 @@ def prefix_sums(df: DataFrame, entity: list[str], order: list[Column],
     if materialize_input:
         d = materialize(d)
     if bounds is None:
-        bounds = chunk_bounds(d, "_ck", n_chunks)
+        bounds = chunk_bounds(d, "_ck", n_chunks or chunks_for(d.count()))
     d = chunk_of(d, "_ck", bounds).drop("_ck")
     d = d.select("*", *[F.coalesce(c, F.lit(0)).alias(f"_v_{m}") for m, c in measures.items()])
     local = Window.partitionBy(*entity, "_chunk").orderBy(*order)
@@ -172,7 +161,7 @@ def _order_key(df: DataFrame, order: list[str]) -> tuple[list[Column], Column]:
 
 def trailing_sums(df: DataFrame, entity: list[str], order: list[str],
                   measures: dict[str, Column], frames: dict[str, int | None],
-                  n_chunks: int = DEFAULT_CHUNKS, materialize_input: bool = True) -> DataFrame:
+                  n_chunks: int | None = None, materialize_input: bool = True) -> DataFrame:
     """Sums of each measure over the previous rows of the same entity.
 
     ``frames`` maps a frame name to ``n`` (the previous ``n`` rows, the
@@ -219,7 +208,7 @@ def trailing_sums(df: DataFrame, entity: list[str], order: list[str],
 
 def previous_values(df: DataFrame, entity: list[str], order: list[str], columns: list[str],
                     offset: int = 1, prefix: str = "prev_",
-                    n_chunks: int = DEFAULT_CHUNKS, materialize_input: bool = True) -> DataFrame:
+                    n_chunks: int | None = None, materialize_input: bool = True) -> DataFrame:
     """Attach the values of ``columns`` from the entity's row ``offset`` positions earlier.
 
     The first ``offset`` rows of an entity get NULL (like ``lag``).
@@ -234,7 +223,7 @@ def previous_values(df: DataFrame, entity: list[str], order: list[str], columns:
 
 def time_range_sums(df: DataFrame, entity: list[str], key: list[str], time_col: str,
                     lower: Column, measures: dict[str, Column], carry: list[str] | None = None,
-                    n_chunks: int = DEFAULT_CHUNKS) -> DataFrame:
+                    n_chunks: int | None = None) -> DataFrame:
     """Per row, sums of measures over the entity's rows with ``lower <= time <= time``.
 
     ``key`` identifies rows uniquely.  Both ends are inclusive and the current

@@ -13,14 +13,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DoubleType, FloatType, NumericType, StructField,
-                               StructType, LongType)
+from pyspark.sql.types import (DoubleType, FloatType, NumericType)
 
 from dugout.functions.bins import left_closed_bin, right_closed_bin, right_closed_edges
 from dugout.functions.columns import col
-from dugout.operators.history import prefix_sums
+from dugout.operators.history import materialize, prefix_sums
 
 CONTINUOUS_MIN_LEVELS = 5
 
@@ -44,6 +43,8 @@ def column_roles(df: DataFrame, columns: list[str], min_levels: int = CONTINUOUS
     ``min_levels`` distinct values, else ``categorical``.  All counts come
     from one aggregate.
     """
+    if not columns:
+        return df.sparkSession.createDataFrame([], "column_name string, n_distinct bigint, role string, is_binary boolean")
     counts = df.agg(*[F.count_distinct(clean(df, c)).alias(f"c{i}") for i, c in enumerate(columns)])
     numeric = {c: is_numeric(df, c) for c in columns}
     rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").cast("long").alias("n_distinct"),
@@ -89,14 +90,19 @@ def binary_encode(df: DataFrame, name: str, out: str = "code") -> DataFrame:
 def sorted_levels(df: DataFrame, name: str, index: str = "code") -> DataFrame:
     """Distinct non-NULL levels of a column with their 0-based rank in sorted order.
 
-    The levels stay distributed: they are range-sorted and numbered with a
-    global index, so a column with very many levels is never collected.
+    The levels stay distributed: they are sorted by ranges and numbered within
+    each range, and only the ranges' sizes are added up.  They are written
+    once, so that Spark knows their size when it joins them to rows.
     """
-    c = clean(df, name)
-    levels = df.select(c.alias("level")).filter(F.col("level").isNotNull()).distinct().orderBy("level")
-    schema = StructType([StructField("level", df.schema[name].dataType), StructField(index, LongType())])
-    indexed = levels.rdd.zipWithIndex().map(lambda pair: (pair[0][0], pair[1]))
-    return df.sparkSession.createDataFrame(indexed, schema).withColumn(index, F.col(index).cast("int"))
+    levels = df.select(clean(df, name).alias("level")).filter(F.col("level").isNotNull()).distinct()
+    placed = materialize(levels.repartitionByRange("level").sortWithinPartitions("level")
+                         .select("level", F.monotonically_increasing_id().alias("_at")))
+    # The upper bits of the id are the range's number, the lower 33 the place in it.
+    placed = placed.select("level", F.shiftright("_at", 33).alias("_range"), F.col("_at").bitwiseAND(2 ** 33 - 1).alias("_place"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_size")).select(
+        "_range", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    return materialize(placed.join(sizes, "_range").select("level", (F.col("_before") + F.col("_place")).cast("int").alias(index)))
 
 
 def label_encode(df: DataFrame, name: str, out: str = "code") -> DataFrame:
@@ -182,7 +188,7 @@ def exact_quantiles(values: DataFrame, group: list[str], probs: list[float]) ->
         values = values.withColumn("_all", F.lit(0))
     counted = values.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("_c"))
     cum = prefix_sums(counted, keys, [F.col("v")], {"_cum": F.col("_c")}, F.col("v"))
-    totals = counted.groupBy(*keys).agg(F.sum("_c").alias("_n"))
+    totals = materialize(counted.groupBy(*keys).agg(F.sum("_c").alias("_n")))  # small, and then known to be
     cum = cum.join(totals, keys, "inner")
     wanted = F.array(*[F.struct(F.lit(float(p)).alias("p"),
                                 (F.lit(float(p)) * (F.col("_n") - 1)).alias("h")) for p in probs])
@@ -263,22 +269,21 @@ def level_counts(df: DataFrame, columns: list[str]) -> DataFrame:
             .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")))
 
 
-def contingency(df: DataFrame, x: str, y: str, max_levels: int = 100_000) -> DataFrame:
+def contingency(df: DataFrame, x: str, y: str, block: int = 10_000) -> DataFrame:
     """Counts for every combination of the levels of ``x`` and ``y``, empty ones included.
 
     Rows with NULL in either column are left out; levels are returned as
-    text.  The table of all combinations is the product of the two level
-    sets, so the levels of ``y`` are gathered (at most ``max_levels`` of
-    them, checked) and spread over the levels of ``x``; observed counts are
-    a grouped aggregate joined onto that grid.
+    text.  The result is the product of the two level sets, however large.
+    The levels of ``y`` are gathered into blocks of about ``block`` on the
+    executors; each level of ``x`` meets every block once.
     """
     pairs = (df.select(clean(df, x).cast("string").alias("x"), clean(df, y).cast("string").alias("y"))
              .filter(F.col("x").isNotNull() & F.col("y").isNotNull()))
-    observed = pairs.groupBy("x", "y").agg(F.count(F.lit(1)).alias("n"))
-    y_levels = [r["y"] for r in observed.select("y").distinct().limit(max_levels + 1).collect()]
-    if len(y_levels) > max_levels:
-        raise ValueError(f"{y} has more than {max_levels} levels")
-    grid = (observed.select("x").distinct()
-            .select("x", F.explode(F.array(*[F.lit(v) for v in sorted(y_levels)])).alias("y")))
+    observed = materialize(pairs.groupBy("x", "y").agg(F.count(F.lit(1)).alias("n")))
+    y_levels = observed.select("y").distinct()
+    blocks = max(1, -(-y_levels.count() // block))
+    y_blocks = y_levels.groupBy(F.pmod(F.xxhash64("y"), F.lit(blocks)).alias("_block")).agg(F.collect_list("y").alias("_ys"))
+    x_levels = observed.select("x").distinct().select("x", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<long>")).alias("_block"))
+    grid = x_levels.join(y_blocks, "_block").select("x", F.explode("_ys").alias("y"))
     return (grid.join(observed, ["x", "y"], "left")
             .select("x", "y", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))

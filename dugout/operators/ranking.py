@@ -56,7 +56,7 @@ def univariate_ols(df: DataFrame, predictors: list[str], response: str) -> DataF
             rss = r["syy"] - slope * r["sxy"]
             if rss > 0:
                 t = slope / ((rss / ((n - 2) * r["sxx"])) ** 0.5)
-                pv = student_t_two_sided(t, n - 2)
+                pv = student_t_two_sided(df.sparkSession, t, n - 2)
         out.append((p, n, slope, t, pv))
     return df.sparkSession.createDataFrame(
         out, "predictor string, n bigint, slope double, t_value double, p_value double")
@@ -226,13 +226,9 @@ def index_strings(df: DataFrame, predictors: list[str]) -> tuple[DataFrame, list
 
 
 def forest_importance(df: DataFrame, predictors: list[str], response: str, num_trees: int = 100,
-                      max_depth: int = 12, seed: int = 0, classifier: bool | None = None) -> DataFrame:
+                      max_depth: int = 30, seed: int = 0, classifier: bool | None = None) -> DataFrame:
     """Impurity importance of each predictor in one random forest (sums to 1).
 
-    Importance only needs the ranking of the split gains, so trees stop at
-    depth 12 by default; every extra level costs Spark one more pass over the
-    rows.
-
     Rows incomplete in any listed column are dropped.  String predictors
     enter as their sorted level index.  A two-valued response gets a
     classifier, anything else a regressor (unless ``classifier`` is given).

@@ -208,6 +208,11 @@ def dmr_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank.dmr_scores(meal_checks(spark, data_dir), MEAL_PREDICTORS, "tip")
 
 
+def corrected_dmr_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Difference with mean of response per predictor of the tip, with true bin weights."""
+    return screen.corrected_dmr_scores(meal_checks(spark, data_dir), MEAL_PREDICTORS, "tip")
+
+
 def forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank.forest_importance(passengers(spark, data_dir), PASSENGER_PREDICTORS, "survived")
 

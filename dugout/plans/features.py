@@ -45,6 +45,11 @@ def starter_rolling_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _starter_features(spark, data_dir).select("pitcher", "game_id", *bb.ROLLING_RATE_COLUMNS)
 
 
+def corrected_starter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All trailing starter rates by their textbook formulas, free of the current game."""
+    return bb.corrected_starter_rates(starter_game_grain(spark, data_dir))
+
+
 def starter_career_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """K/9, HR/9, hits/9 and opponent average over all of a starter's earlier starts."""
     return _starter_features(spark, data_dir).select("pitcher", "game_id", *bb.CAREER_RATE_COLUMNS)

@@ -19,10 +19,11 @@ from dugout.operators import models as mdl
 from dugout.operators.baseball import MATCHUP_FEATURES
 from dugout.operators.logistic import fit_logistic
 from dugout.operators.ranking import rank_predictors
-from dugout.plans.features import build_matchup_table
+from dugout.plans.features import build_matchup_table, starter_game_grain
 from dugout.plans.reports import pair_screening
 from dugout.session import results_root
 from dugout.sources.sinks import overwrite_table
+from dugout.sources.tables import read_table
 
 TEST_YEAR = 2012
 P_THRESHOLD = 0.5
@@ -309,6 +310,45 @@ def _metrics(name: str, scored: DataFrame, n_train: int, n_features: int) -> tup
     return (name, n_train, n_test, n_features, acc, auc, tp, fp, tn, fn)
 
 
+def rank_selected(train: DataFrame, chosen: list[str], base: str) -> DataFrame:
+    """Rank and pair-screen the selected features on training rows, and write both under ``base``."""
+    if chosen:
+        ranking = rank_predictors(train, chosen, "label")
+    else:
+        ranking = train.sparkSession.createDataFrame([], "predictor string, role string, t_value double, p_value double, "
+                                                         "dmr_unweighted double, dmr_weighted double, importance double")
+    overwrite_table(ranking, f"{base}/selected_feature_ranking")
+    pair_screening(train, chosen, "label", f"{base}/selected_pair_screening")
+    return ranking
+
+
+def selected_feature_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the selected matchup features again, without the test season, and write their pair screens."""
+    return rank_selected(training_rows(spark, data_dir), selected_features(spark, data_dir), results_root(spark, data_dir))
+
+
+def game_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every scheduled game: which inputs it has, and whether it reaches the matchup table and the model rows."""
+    game = read_table(spark, data_dir, "game").select("game_id", "home_team_id", "away_team_id", "home_pitcher", "away_pitcher")
+    starters = starter_game_grain(spark, data_dir).select("game_id", "pitcher").distinct()
+    box = read_table(spark, data_dir, "boxscore").select("game_id", F.col("winner_home_or_away").isin("H", "A").alias("has_winner"), F.lit(True).alias("has_boxscore"))
+    out = game.join(box, "game_id", "left")
+    for side in ("home", "away"):
+        out = out.join(starters.withColumnRenamed("pitcher", f"{side}_pitcher").withColumn(f"has_{side}_starter", F.lit(True)), ["game_id", f"{side}_pitcher"], "left")
+        for table, part in (("team_batting_counts", "batting"), ("team_pitching_counts", "bullpen")):
+            teams = read_table(spark, data_dir, table).select("game_id", F.col("team_id").alias(f"{side}_team_id")).distinct()
+            out = out.join(teams.withColumn(f"has_{side}_{part}", F.lit(True)), ["game_id", f"{side}_team_id"], "left")
+    complete = F.lit(True)
+    for name in ["Year", *MATCHUP_FEATURES]:
+        complete = complete & F.col(name).isNotNull()
+    matchups = build_matchup_table(spark, data_dir).select("game_id", F.lit(True).alias("in_matchup"), complete.alias("has_features"))
+    model_rows = prepared_rows(spark, data_dir).select("game_id", F.lit(True).alias("is_model_row"))
+    out = out.join(matchups, "game_id", "left").join(model_rows, "game_id", "left")
+    flags = ["has_boxscore", "has_home_starter", "has_away_starter", "has_home_batting", "has_away_batting", "has_home_bullpen",
+             "has_away_bullpen", "in_matchup", "has_features", "has_winner", "is_model_row"]
+    return out.select("game_id", *[F.coalesce(F.col(f), F.lit(False)).alias(f) for f in flags])
+
+
 def game_outcome_model_comparison(spark: SparkSession, data_dir: str, retrain: bool = False) -> DataFrame:
     """Fit the six outcome models and report their test metrics, one row per model.
 
@@ -316,12 +356,11 @@ def game_outcome_model_comparison(spark: SparkSession, data_dir: str, retrain: b
     saves each tuned model (reused on later runs unless ``retrain``).
     """
     base = results_root(spark, data_dir)
-    rows = prepared_rows(spark, data_dir)
-    overwrite_table(rank_predictors(rows, MATCHUP_FEATURES, "label"), f"{base}/matchup_predictor_ranking")
-    pair_screening(rows, MATCHUP_FEATURES, "label", f"{base}/matchup_pair_screening")
-    cached = [rows.filter(F.col("Year") != TEST_YEAR).persist(), rows.filter(F.col("Year") == TEST_YEAR).persist()]
-    train, test = cached
+    rows = prepared_rows(spark, data_dir).persist()
+    train, test = rows.filter(F.col("Year") != TEST_YEAR), rows.filter(F.col("Year") == TEST_YEAR)
     try:
+        overwrite_table(rank_predictors(rows, MATCHUP_FEATURES, "label"), f"{base}/matchup_predictor_ranking")
+        pair_screening(rows, MATCHUP_FEATURES, "label", f"{base}/matchup_pair_screening")
         n_train = train.count()
         full_terms = logit_terms(train, MATCHUP_FEATURES)
         chosen = [r["feature"] for r in select_features(full_terms, MATCHUP_FEATURES).collect()]
@@ -330,11 +369,11 @@ def game_outcome_model_comparison(spark: SparkSession, data_dir: str, retrain: b
         out.append(_metrics("forest_default", mdl.score_binary(forest, test), n_train, len(MATCHUP_FEATURES)))
         out.append(_metrics("logit_full", _logit_scores(test, full_terms, MATCHUP_FEATURES), n_train,
                             len(MATCHUP_FEATURES)))
+        rank_selected(train, chosen, base)
+        n_chosen = len(chosen)
+        out.append(_metrics("logit_selected", _logit_scores(test, logit_terms(train, chosen), chosen), n_train, n_chosen))
         chosen, (train, test) = with_fallback(chosen, train, test)
-        n_chosen = 0 if chosen == [CONSTANT] else len(chosen)
         if chosen:
-            sel_terms = logit_terms(train, chosen)
-            out.append(_metrics("logit_selected", _logit_scores(test, sel_terms, chosen), n_train, n_chosen))
             results = _search_logit(train, chosen)
             best = max(range(len(results)), key=lambda i: (results[i][3], -i))
             c, penalty, max_iter, _ = results[best]
@@ -348,8 +387,7 @@ def game_outcome_model_comparison(spark: SparkSession, data_dir: str, retrain: b
             svm = mdl.fit_or_load(f"{base}/models/svm_rbf", lambda: _svm_model(train, chosen), retrain)
             out.append(_metrics("svm_rbf", mdl.score_binary(svm, test), n_train, n_chosen))
     finally:
-        for frame in cached:
-            frame.unpersist()
+        rows.unpersist()
     return spark.createDataFrame(out, "model string, n_train bigint, n_test bigint, n_features int, "
                                       "accuracy double, auc double, tp bigint, fp bigint, tn bigint, fn bigint")
 

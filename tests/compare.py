@@ -5,6 +5,16 @@ from __future__ import annotations
 import math
 import os
 
+import pytest
+
+
+def data_root() -> str:
+    """The folder with the test tables, from ``TEST_DATA_DIR``."""
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return root
+
 
 def duckdb_rows(data_dir: str, sql: str) -> list[tuple]:
     import duckdb

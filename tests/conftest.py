@@ -11,25 +11,18 @@ import tempfile
 
 import pytest
 
+from compare import data_root
 from dugout.session import build_session
 
 
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="dugout-tests-")
     session = build_session(
         master="local[4]", app_name="dugout-tests", shuffle_partitions=8,
         extra_conf={"spark.sql.warehouse.dir": f"{scratch}/warehouse",
+                    "spark.checkpoint.dir": f"{scratch}/checkpoints",
                     "spark.driver.memory": "4g"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -43,8 +36,3 @@ def small_dir():
 @pytest.fixture(scope="session")
 def medium_dir():
     return os.path.join(data_root(), "sf0.01")
-
-
-from compare import assert_rows_close, duckdb_rows
-
-__all__ = ["assert_rows_close", "duckdb_rows", "data_root"]

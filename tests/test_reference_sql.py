@@ -6,8 +6,7 @@ import os
 
 import pytest
 
-from compare import assert_rows_close, duckdb_rows
-from conftest import data_root
+from compare import assert_rows_close, data_root, duckdb_rows
 from dugout.plans import analysis, features
 
 JOBS = [(features, n) for n in [
