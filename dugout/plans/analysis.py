@@ -544,3 +544,25 @@ FROM cells, s GROUP BY predictor_1, predictor_2
 
 
 PAIR_INTERACTION_SCORES_SQL = _interaction_sql()
+
+CORRECTED_DMR_SCORES_SQL = """
+WITH complete AS (
+  SELECT * FROM meal_checks
+  WHERE tip IS NOT NULL AND NOT isnan(tip) AND total_bill IS NOT NULL AND NOT isnan(total_bill)
+    AND size IS NOT NULL AND sex IS NOT NULL AND smoker IS NOT NULL AND day IS NOT NULL AND time IS NOT NULL),
+spread AS (SELECT count(DISTINCT size) AS sizes, min(size) AS s0, max(size) AS s1, min(total_bill) AS b0, max(total_bill) AS b1,
+  avg(tip) AS mu, count(*) AS total FROM complete),
+binned AS (
+  SELECT 'total_bill' AS predictor, tip, CAST(list_aggregate([CAST(total_bill > b0 + i * (b1 - b0) / 10 AS INT) FOR i IN range(1, 10)], 'sum') AS VARCHAR) AS bin
+  FROM complete, spread
+  UNION ALL SELECT 'size', tip, CASE WHEN sizes > 5
+    THEN CAST(list_aggregate([CAST(size > s0 + i * (s1 - s0) / 10 AS INT) FOR i IN range(1, 10)], 'sum') AS VARCHAR) ELSE CAST(size AS VARCHAR) END
+  FROM complete, spread
+  UNION ALL SELECT 'sex', tip, sex FROM complete
+  UNION ALL SELECT 'smoker', tip, smoker FROM complete
+  UNION ALL SELECT 'day', tip, day FROM complete
+  UNION ALL SELECT 'time', tip, time FROM complete),
+bins AS (SELECT predictor, bin, count(*) AS n, avg(tip) AS m FROM binned GROUP BY ALL)
+SELECT predictor, count(*) AS n_bins, sum((m - mu) ** 2) / count(*) AS dmr_unweighted, sum(n / total * (m - mu) ** 2) AS dmr_weighted
+FROM bins, spread GROUP BY predictor
+"""

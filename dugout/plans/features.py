@@ -105,6 +105,21 @@ SELECT pitcher, game_id,
 FROM framed
 """
 
+CORRECTED_STARTER_RATES_SQL = f"""
+WITH grain AS ({STARTER_GAME_GRAIN_SQL}),
+terms AS (
+  SELECT *, Strikeout + Strikeout_DP + Strikeout_TP AS k, Walk + Intent_Walk AS bb FROM grain),
+framed AS (
+  SELECT pitcher, game_id, sum(k) OVER r AS k, sum(outsPlayed) OVER r / 3 AS ip, sum(Home_Run) OVER r AS hr,
+    sum(Hit) OVER r AS hit, sum(Hit + bb) OVER r AS hit_bb, sum(atBat) OVER r AS ab, sum(bb) OVER r AS bb,
+    sum(13 * Home_Run + 3 * (Hit_By_Pitch + Walk) - 2 * k) OVER r AS fip
+  FROM terms WINDOW r AS (PARTITION BY pitcher ORDER BY game_id ROWS BETWEEN 11 PRECEDING AND 1 PRECEDING))
+SELECT pitcher, game_id, 9 * k / nullif(ip, 0) AS rolling_k9, 9 * hr / nullif(ip, 0) AS rolling_hr9,
+  9 * hit / nullif(ip, 0) AS rolling_hits9, hit_bb / nullif(ip, 0) AS rolling_whip, hit / nullif(ab, 0) AS rolling_oba,
+  fip / nullif(ip, 0) + 3.2 AS rolling_fip, k / nullif(bb, 0) AS rolling_kbb
+FROM framed
+"""
+
 STARTER_CAREER_RATES_SQL = _STARTER_FRAMES_SQL + """
 SELECT pitcher, game_id,
   9 * c_k / nullif(c_ip, 0) AS historic_k9,

@@ -87,3 +87,19 @@ def test_jobs_run_without_a_checkpoint_setting(tmp_path):
     settings = {"PYTHONPATH": os.getcwd(), "SPARK_CONF_DIR": str(tmp_path)}  # a folder without default settings
     done = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, timeout=300, env={**os.environ, **settings})
     assert "rows" in done.stdout, done.stderr[-2000:]
+
+
+def test_coverage_flags_explain_the_matchup_table(spark):
+    rows = outcome.game_coverage_audit(spark, f"{data_root()}/sf0.001").collect()
+    assert len({r.game_id for r in rows}) == len(rows) > 0
+    for r in rows:
+        assert r.in_matchup == all(r[1:8]), r
+        assert r.is_model_row == (r.has_features and r.has_winner), r
+    assert any(not r.in_matchup for r in rows) and any(r.is_model_row for r in rows)
+
+
+def test_selected_features_are_ranked_on_training_rows(spark):
+    folder = f"{data_root()}/sf0.001"
+    rows = outcome.selected_feature_report(spark, folder).collect()
+    assert sorted(r.predictor for r in rows) == sorted(outcome.selected_features(spark, folder))
+    assert not rows or sum(r.importance for r in rows) == pytest.approx(1)

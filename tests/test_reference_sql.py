@@ -10,7 +10,7 @@ from compare import assert_rows_close, data_root, duckdb_rows
 from dugout.plans import analysis, features
 
 JOBS = [(features, n) for n in [
-    "starter_game_grain", "starter_rolling_rates", "starter_career_rates", "starter_fip_kbb",
+    "starter_game_grain", "starter_rolling_rates", "starter_career_rates", "starter_fip_kbb", "corrected_starter_rates",
     "team_form_features", "weather_change_features", "lifetime_batting_average",
     "annual_batting_average", "duplicate_key_report", "matchup_feature_build", "matchup_side_features",
     "batting_average_tables", "rolling_batting_transform", "head_to_head_record"]] + [(analysis, n) for n in [
@@ -18,7 +18,7 @@ JOBS = [(features, n) for n in [
     "standard_scale", "column_describe", "column_quantiles", "distinct_level_counts", "contingency_counts",
     "box_summary", "violin_density", "density_grid", "scatter_summary", "fitted_curve", "pearson_pairs",
     "pearson_matrix", "point_biserial", "correlation_ratio", "eta_matrix", "chi_square", "cramers_v",
-    "tschuprows_t", "cat_cat_pairs", "cramers_v_matrix", "mean_response_bins", "pair_interaction_scores"]]
+    "tschuprows_t", "cat_cat_pairs", "cramers_v_matrix", "mean_response_bins", "corrected_dmr_scores", "pair_interaction_scores"]]
 
 
 def _folder(kind: str) -> str:
