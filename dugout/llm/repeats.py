@@ -26,6 +26,8 @@ from dugout.llm.words import Words, slices, words_of
 ANCHOR_WORDS = 5
 #: Distinct segments that one shard indexes, about.
 SHARD_SEGMENTS = 60_000
+#: With more distinct segments than this, an anchor's windows are dealt out one by one.
+HOT_SEGMENTS = 2000
 
 
 def anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -106,6 +108,25 @@ def without_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", t
     suspects = located.filter("_anchors is not null")
     segments = scratch.write(suspects.select("_doc", F.col(text_col).cast("string").alias("_text"), "_anchors")
                              .mapInArrow(cut, "anchor long, content binary, digest binary, _doc long, start long"), "segments")
+
+    def single_windows(batches):
+        """The same windows, each as a segment of its own that is its own anchor."""
+        for batch in batches:
+            rows = []
+            for content, doc, start in zip(*(batch.column(c).to_pylist() for c in ("content", "_doc", "start"))):
+                own = content.split(b" ")
+                for i in range(len(own) - window + 1):
+                    part = b" ".join(own[i: i + window])
+                    digest = hashlib.blake2b(part, digest_size=12).digest()
+                    rows.append((int.from_bytes(digest[:8], "little", signed=True), part, digest, doc, start + i))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 5, (
+                pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.int64()))], batch.schema.names)
+
+    # A passage that very many documents put into other surroundings would fill one shard with segments around its anchors.
+    hot = scratch.write(segments.groupBy("anchor").agg(F.approx_count_distinct("digest").alias("n"))
+                        .filter(F.col("n") > HOT_SEGMENTS).select("anchor"), "hot")
+    apart = scratch.write(segments.join(hot, "anchor").mapInArrow(single_windows, segments.schema), "apart")
+    segments = segments.join(hot, "anchor", "left_anti").unionByName(apart)
     distinct = scratch.write(segments.groupBy("digest").agg(F.first("anchor").alias("anchor"), F.first("content").alias("content"),
                                                             F.min("_doc").alias("_doc")), "distinct")
     scratch.release()

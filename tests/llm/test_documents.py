@@ -140,7 +140,9 @@ def test_index_counts_patterns():
     assert dict(zip(which.tolist(), (high - low).tolist())) == {i: counts[tuple(text[i:i + 6])] for i in range(594) if counts[tuple(text[i:i + 6])] > 1}
 
 
-def test_repeats_match_brute_force(docs, empty):
+@pytest.mark.parametrize("hot", [0, 2000])
+def test_repeats_match_brute_force(docs, empty, monkeypatch, hot):
+    monkeypatch.setattr(repeats, "HOT_SEGMENTS", hot)
     found = {r.doc_id: r for r in repeats.without_repeats(docs).collect()}
     seen: dict[tuple, int] = {}
     for doc, text in sorted(texts_of(docs).items()):
