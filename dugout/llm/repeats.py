@@ -77,9 +77,12 @@ def without_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", t
                            .filter("a < b").select("anchor"), "shared")
     scratch.release()
     per_doc = found.join(shared, "anchor", "left_semi").groupBy("_doc").agg(F.collect_set("anchor").alias("_anchors"))
+    per_doc = scratch.write(per_doc, "per_doc")
+    scratch.drop("shared")
+    scratch.release()
     located = scratch.write(docs.select("*", F.col(id_col).cast("long").alias("_doc"))
                             .join(per_doc, "_doc", "left"), "located")
-    scratch.drop("shared")
+    scratch.drop("per_doc")
     scratch.release()
 
     def cut(batches):
@@ -164,6 +167,9 @@ def without_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", t
                .filter(F.exists("earliest", lambda d: d < F.col("_doc")))
                .select("_doc", F.struct("start", F.transform("earliest", lambda d: d < F.col("_doc")).alias("hit")).alias("r"))
                .groupBy("_doc").agg(F.collect_list("r").alias("_repeats")))
+    repeats = scratch.write(repeats, "repeats")
+    scratch.drop("segments", "distinct", "hot", "apart")
+    scratch.release()
 
     def remove(batches):
         for batch in batches:
