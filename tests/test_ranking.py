@@ -39,12 +39,12 @@ def test_ols_t_and_p(spark, frame):
         t = b / math.sqrt((syy - b * sxy) / ((len(x) - 2) * sxx))
         assert got[p]["slope"] == pytest.approx(b)
         assert got[p]["t_value"] == pytest.approx(t)
-        assert got[p]["p_value"] == pytest.approx(student_t_two_sided(t, len(x) - 2))
+        assert got[p]["p_value"] == pytest.approx(student_t_two_sided(spark, t, len(x) - 2))
 
 
-def test_student_t_tail_known_values():
-    assert student_t_two_sided(2.0, 10) == pytest.approx(0.0733880347707, rel=1e-9)
-    assert student_t_two_sided(0.0, 5) == pytest.approx(1.0)
+def test_student_t_tail_known_values(spark):
+    assert student_t_two_sided(spark, 2.0, 10) == pytest.approx(0.0733880347707, rel=1e-9)
+    assert student_t_two_sided(spark, 0.0, 5) == pytest.approx(1.0)
 
 
 def test_logit_matches_newton_and_separation_gives_null(spark, frame):
