@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dugout.llm.tables import Scratch
 from dugout.llm.words import LOWER, mixed, slices, words_of
 
 BUCKETS = 1 << 20
@@ -46,14 +47,21 @@ def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class ToxicityModel:
-    """Weights of the chosen features, by hashed feature; ``bias`` is the score of a text with none of them."""
+    """Weights of the chosen hashed features; ``bias`` is the score of a text with none of them."""
 
+    chosen: np.ndarray
     weights: np.ndarray
     bias: float
 
-    def scores(self, column: pa.Array) -> np.ndarray:
+    def table(self) -> np.ndarray:
+        """The weight of every hashed feature, most of them zero."""
+        out = np.zeros(BUCKETS)
+        out[self.chosen] = self.weights
+        return out
+
+    def scores(self, column: pa.Array, table: np.ndarray) -> np.ndarray:
         text, feature = features(column)
-        raw = np.bincount(text, self.weights[feature], len(column)) + self.bias
+        raw = np.bincount(text, table[feature], len(column)) + self.bias
         return 1 / (1 + np.exp(-np.clip(raw, -30, 30)))
 
 
@@ -84,9 +92,10 @@ def fit_toxicity(docs: DataFrame, toxic_col: str = "toxic", id_col: str = "doc_i
                  toxic_texts: int = 3000, other_texts: int = 9000, most_features: int = 400) -> ToxicityModel:
     """Train on at most ``toxic_texts`` rows with label 1 and ``other_texts`` of all others, chosen by a hash of their ids.
 
-    Only hashed features of these texts reach the driver.  Those that toxic
-    texts have far more often than others become inputs.  Without any toxic
-    text, every score is below one half.
+    Features that toxic texts have far more often than others become inputs.
+    They are counted and chosen on the executors; the driver receives, for each
+    text of the sample, only which of the chosen features it has.  Without any
+    toxic text, every score is below one half.
     """
     def extract(batches):
         for whole in batches:
@@ -100,39 +109,51 @@ def fit_toxicity(docs: DataFrame, toxic_col: str = "toxic", id_col: str = "doc_i
                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
 
     def sample(which, most):
-        return list(rows.filter(which).orderBy("lot").limit(most).select("text", "toxic").mapInArrow(extract, "toxic boolean, features array<int>").toPandas()["features"])
-
-    toxic, other = sample("toxic", toxic_texts), sample("not toxic", other_texts)
-    model = ToxicityModel(np.zeros(BUCKETS), -5.0)
-    if not toxic or not other:
-        return model
-    in_toxic, in_other = (np.bincount(np.concatenate(x), minlength=BUCKETS) for x in (toxic, other))
-    # The share of toxic texts that have a feature, against the share expected if it told nothing, in standard errors.
-    rate = (in_other + 0.5) / len(other)
-    gain = (in_toxic / len(toxic) - rate) / np.sqrt(rate / len(toxic))
-    chosen = np.argsort(-gain, kind="stable")[:most_features]
-    chosen = chosen[(gain[chosen] > 6) & (in_toxic[chosen] >= max(3, 0.01 * len(toxic))) & (in_toxic[chosen] / len(toxic) > 4 * rate[chosen])]
-    place = np.full(BUCKETS, -1)
-    place[chosen] = np.arange(len(chosen))
-
-    def matrix(texts):
-        out = np.zeros((len(texts), len(chosen)))
-        for row, found in zip(out, texts):
-            at = place[np.asarray(found, np.int64)]
-            row[at[at >= 0]] = 1
-        return out
-
-    weights, model.bias = non_negative_fit(matrix(toxic), matrix(other), prior)
-    model.weights[chosen] = weights
+        return rows.filter(which).orderBy("lot").limit(most).select("text", "toxic")
+
+    def count(batches):
+        """How many toxic and other texts of this partition have each feature."""
+        seen = np.zeros((2, BUCKETS), np.int64)
+        for batch in batches:
+            lists = batch.column("features")
+            toxic = np.repeat(batch.column("toxic").to_numpy(zero_copy_only=False), np.diff(lists.offsets.to_numpy()))
+            found = lists.flatten().to_numpy()
+            seen += [np.bincount(found[toxic], minlength=BUCKETS), np.bincount(found[~toxic], minlength=BUCKETS)]
+        have = np.flatnonzero(seen.any(0))
+        yield pa.RecordBatch.from_arrays([pa.array(have), pa.array(seen[0, have]), pa.array(seen[1, have])], ["feature", "in_toxic", "in_other"])
+
+    scratch = Scratch(docs.sparkSession)
+    texts = scratch.write(sample("toxic", toxic_texts).union(sample("not toxic", other_texts))
+                          .mapInArrow(extract, "toxic boolean, features array<int>"), "sample")
+    n_toxic, n_other = texts.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    model = ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -5.0)
+    if n_toxic and n_other:
+        # The share of toxic texts that have a feature, against the share expected if it told nothing, in standard errors.
+        share, rate = F.col("in_toxic") / n_toxic, (F.col("in_other") + 0.5) / n_other
+        counts = (texts.mapInArrow(count, "feature long, in_toxic long, in_other long").groupBy("feature")
+                  .agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_other").alias("in_other"))
+                  .withColumn("gain", (share - rate) / F.sqrt(rate / n_toxic)))
+        best = (counts.orderBy(F.desc("gain"), "feature").limit(most_features)
+                .filter((F.col("gain") > 6) & (F.col("in_toxic") >= max(3, 0.01 * n_toxic)) & (share > 4 * rate)))
+        model.chosen = np.array(sorted(r.feature for r in best.select("feature").collect()), np.int64)
+        has = F.array_intersect("features", F.lit(model.chosen.tolist()).cast("array<int>"))
+        known = texts.select("toxic", has.alias("has")).toArrow().combine_chunks()
+        lists = known["has"].combine_chunks()
+        inputs = np.zeros((len(known), len(model.chosen)))
+        inputs[np.repeat(np.arange(len(known)), lists.value_lengths().to_numpy()), np.searchsorted(model.chosen, lists.flatten().to_numpy())] = 1
+        toxic = known["toxic"].to_numpy()
+        model.weights, model.bias = non_negative_fit(inputs[toxic], inputs[~toxic], prior)
+    scratch.drop("sample")
     return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) and ``predicted`` (1 from one half on) of every whole text; a null text counts as empty."""
     def score(batches):
+        table = model.table()
         for whole in batches:
             for batch in slices(whole, "text"):
-                scores = model.scores(batch.column("text"))
+                scores = model.scores(batch.column("text"), table)
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores), pa.array((scores >= 0.5).astype(np.int32))], ["doc_id", "score", "predicted"])
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
