@@ -80,10 +80,6 @@ def without_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", t
     per_doc = scratch.write(per_doc, "per_doc")
     scratch.drop("shared")
     scratch.release()
-    located = scratch.write(docs.select("*", F.col(id_col).cast("long").alias("_doc"))
-                            .join(per_doc, "_doc", "left"), "located")
-    scratch.drop("per_doc")
-    scratch.release()
 
     def cut(batches):
         """Segments: the words of all windows that share one anchor."""
@@ -108,9 +104,10 @@ def without_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", t
                     pa.array(batch.column("_doc").to_numpy()[text[head]], pa.int64()),
                     pa.array(first - words.first[text[head]], pa.int64())], ["anchor", "content", "digest", "_doc", "start"])
 
-    suspects = located.filter("_anchors is not null")
-    segments = scratch.write(suspects.select("_doc", F.col(text_col).cast("string").alias("_text"), "_anchors")
+    segments = scratch.write(plain.join(per_doc, "_doc").select("_doc", "_text", "_anchors")
                              .mapInArrow(cut, "anchor long, content binary, digest binary, _doc long, start long"), "segments")
+    scratch.drop("per_doc")
+    scratch.release()
 
     def single_windows(batches):
         """The same windows, each as a segment of its own that is its own anchor."""
@@ -192,11 +189,11 @@ def without_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", t
 
     schema = StructType([StructField(c, StringType() if c == text_col else docs.schema[c].dataType) for c in keep]
                         + [StructField(c, LongType()) for c in ("n_words", "n_removed")])
-    text = F.col(text_col).cast("string").alias("_text")
     others = [F.col(c) for c in keep if c != text_col]
-    whole = located.filter("_anchors is null").select(*others, text, F.lit(None).cast("array<struct<start:long,hit:array<boolean>>>").alias("_repeats"))
-    touched = suspects.join(repeats, "_doc", "left").select(*others, text, "_repeats")
-    return whole.mapInArrow(remove, schema).union(touched.mapInArrow(remove, schema)).toDF(*names, "n_words", "n_removed")
+    # Texts are shuffled once more here rather than kept in a table meanwhile, which would take as much disk as the input.
+    found_in = docs.withColumn("_doc", F.col(id_col).cast("long")).join(repeats, "_doc", "left")
+    return (found_in.select(*others, F.col(text_col).cast("string").alias("_text"), "_repeats")
+            .mapInArrow(remove, schema).toDF(*names, "n_words", "n_removed"))
 
 
 def pair_keys(text: np.ndarray, value: np.ndarray) -> np.ndarray:
