@@ -171,18 +171,26 @@ def without_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", t
     def remove(batches):
         for batch in batches:
             texts, all_words, gone = [], [], []
-            for text, repeats_of in zip(batch.column("_text").to_pylist(), batch.column("_repeats").to_pylist()):
+            found = batch.column("_repeats")
+            segment, hits = found.flatten(), found.flatten().field("hit")
+            sizes = hits.value_lengths().to_numpy()
+            within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            hit = hits.flatten().to_numpy(zero_copy_only=False).astype(bool)
+            starts = (np.repeat(segment.field("start").to_numpy(), sizes) + within)[hit]
+            rows = np.repeat(np.repeat(np.arange(len(found)), found.value_lengths().fill_null(0).to_numpy()), sizes)[hit]
+            bounds = np.searchsorted(rows, np.arange(len(found) + 1))
+            for text, a, b in zip(batch.column("_text").to_pylist(), bounds[:-1], bounds[1:]):
                 words = text.encode().split() if text else []
+                all_words.append(len(words))
+                if a == b:
+                    texts.append(text)
+                    gone.append(0)
+                    continue
                 cover = np.zeros(len(words) + 1, np.int64)
-                for r in repeats_of or ():
-                    at = r["start"] + np.flatnonzero(r["hit"])
-                    np.add.at(cover, at, 1)
-                    np.add.at(cover, at + window, -1)
+                np.add.at(cover, starts[a:b], 1)
+                np.add.at(cover, starts[a:b] + window, -1)
                 drop = np.cumsum(cover)[:-1] > 0
-                if drop.any():
-                    text = b" ".join(w for w, d in zip(words, drop) if not d).decode()
-                texts.append(text)
-                all_words.append(len(words))
+                texts.append(b" ".join(w for w, d in zip(words, drop) if not d).decode())
                 gone.append(int(drop.sum()))
             columns = [pa.array(texts, pa.string()) if c == text_col else batch.column(c) for c in keep]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(all_words, pa.int64()), pa.array(gone, pa.int64())], [*keep, "n_words", "n_removed"])
