@@ -2,9 +2,11 @@
 
 Every text becomes a vector of transformed statistics.  For each language and
 source, the minimum-covariance-determinant estimate gives the centre and spread
-of its most concentrated three quarters: starting from medians, each step keeps
-the rows nearest to the current estimate and estimates again from those.  All
-rows take part in every step, as grouped sums; the rows themselves never meet.
+of its most concentrated three quarters: starting from medians, each step keeps the rows
+nearest to the current estimate and estimates again from those, until the
+determinant stops falling.  All rows take part in every step, as grouped sums;
+the rows themselves never meet.  A group too small to estimate is measured by
+its language over all sources or, if that is small too, by all texts.
 A text far from its group's centre, by Mahalanobis distance, is rejected.
 """
 
@@ -24,6 +26,10 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 VECTOR = ("x0", "x1", "x2", "x3")
 #: Share of each group's rows that estimates are made from.
 CORE = 0.75
+#: Spread of all rows over that of the nearest ``CORE`` of them.
+WIDER = 1.6
+#: Fall of the determinant's logarithm below which a group's estimate has settled.
+SETTLED = 1e-3
 #: Smallest spread of each statistic; below it, a group of near-equal texts would reject any other.
 FLOOR = (0.25, 0.12, 0.12, 0.25)
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -55,7 +61,7 @@ def text_counts(column: pa.Array) -> dict[str, np.ndarray]:
             "n_repeat_words": covered[words.first[1:]] - covered[words.first[:-1]]}
 
 
-def quality(docs: DataFrame, cutoff: float = 40.0, steps: int = 3, least_group: int = 40, id_col: str = "doc_id",
+def quality(docs: DataFrame, cutoff: float = 40.0, least_group: int = 40, id_col: str = "doc_id",
             text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
     """Judge every document by fixed limits and by its distance from its language and source.
 
@@ -63,8 +69,9 @@ def quality(docs: DataFrame, cutoff: float = 40.0, steps: int = 3, least_group:
     words, or over a fifth of them in repeated five-word runs), ``distance``
     (squared Mahalanobis distance) and ``kept`` (base passed, and distance at
     most ``cutoff``).  Null languages and sources form groups of their own.  A
-    group with fewer than ``least_group`` texts that pass the limits is too
-    small to estimate: its distances are null and those texts stay.
+    group with fewer than ``least_group`` texts that pass the limits takes the
+    estimate of its language, and a language with fewer that of all texts.
+    Distances are null only if no text at all passes the limits.
     """
     scratch = Scratch(docs.sparkSession)
 
@@ -85,39 +92,55 @@ def quality(docs: DataFrame, cutoff: float = 40.0, steps: int = 3, least_group:
         plain.mapInArrow(count, "doc_id long, _lang string, _source string, " + ", ".join(f"{c} long" for c in COUNTS))
         .withColumns(dict(zip(VECTOR, statistics))).withColumn("base_failed", failed)
         .withColumn("_group", F.to_json(F.struct("_lang", "_source"))), "counted")
-    passed = counted.filter("not base_failed")
+    language = F.concat(F.lit("language "), F.to_json(F.struct("_lang")))
+    groups = counted.groupBy("_group", language.alias("language")).agg(F.count_if(~F.col("base_failed")).alias("n"))
+    languages = groups.groupBy("language").agg(F.sum("n").alias("n_language"))
+    homes = scratch.write(groups.join(languages, "language").select("_group", F.when(F.col("n") >= least_group, F.col("_group")).when(
+        F.col("n_language") >= least_group, F.col("language")).otherwise("all").alias("home")), "homes")
+    # Each text counts for every estimate it belongs to, of those that some group takes.
+    passed = (counted.filter("not base_failed").select(F.explode(F.array("_group", language, F.lit("all"))).alias("home"), *VECTOR)
+              .join(homes.select("home").distinct(), "home", "left_semi"))
 
     p = range(len(VECTOR))
     pairs = [(i, j) for i in p for j in p if i <= j]
 
     def invert(batches):
-        """Centre and inverse covariance of each group, from its sums."""
+        """Centre, inverse covariance and its determinant for each group, from its sums."""
         for frame in batches:
-            centres, inverses = [], []
+            centres, inverses, sizes = [], [], []
             for row in frame.itertuples():
                 centre = np.array(row.s) / row.n
                 spread = np.zeros((len(p), len(p)))
                 for (i, j), value in zip(pairs, row.q):
                     spread[i, j] = spread[j, i] = value / row.n - centre[i] * centre[j]
-                spread = spread * 1.6 + np.diag(np.square(FLOOR))  # the nearest three quarters spread less than all
+                spread = spread * WIDER + np.diag(np.square(FLOOR))
                 centres.append(centre.tolist())
                 inverses.append(np.linalg.inv(spread).reshape(-1).tolist())
-            yield pd.DataFrame({"_group": frame["_group"], "c": centres, "p": inverses})
+                sizes.append(np.linalg.slogdet(spread)[1])
+            yield pd.DataFrame({"home": frame["home"], "c": centres, "p": inverses, "size": sizes})
 
-    def distances(rows: DataFrame, fits: DataFrame) -> DataFrame:
+    def distances(rows: DataFrame, fits: DataFrame, key: str, how: str) -> DataFrame:
         from_centre = [F.col(VECTOR[i]) - F.col("c")[i] for i in p]
         total = sum(F.col("p")[i * len(p) + j] * from_centre[i] * from_centre[j] for i in p for j in p)
-        return rows.join(fits, "_group", "left").withColumn("distance", total).drop("c", "p")
+        return rows.join(fits.select(key, "c", "p"), key, how).withColumn("distance", total).drop("c", "p")
 
-    medians = passed.groupBy("_group").agg(F.count("*").alias("n"), *[F.percentile_approx(x, 0.5).alias(x) for x in VECTOR]).filter(F.col("n") >= least_group)
+    medians = passed.groupBy("home").agg(*[F.percentile_approx(x, 0.5).alias(x) for x in VECTOR])
     floor = np.linalg.inv(np.diag(np.square(FLOOR))).reshape(-1).tolist()
-    fits = scratch.write(medians.select("_group", F.array(*VECTOR).alias("c"), F.array(*map(F.lit, floor)).alias("p")), "fit_0")
-    for step in range(1, steps + 1):
-        near = distances(passed, fits).filter("distance is not null")
-        limits = near.groupBy("_group").agg(F.percentile_approx("distance", CORE, 1000).alias("limit"))
-        core = near.join(limits, "_group").filter("distance <= limit")
-        sums = core.groupBy("_group").agg(F.count("*").alias("n"), F.array(*[F.sum(x) for x in VECTOR]).alias("s"),
-                                          F.array(*[F.sum(F.col(VECTOR[i]) * F.col(VECTOR[j])) for i, j in pairs]).alias("q"))
-        fits = scratch.write(sums.mapInPandas(invert, "_group string, c array<double>, p array<double>"), f"fit_{step}")
-    return distances(counted, fits).select("doc_id", *COUNTS, "base_failed", "distance",
-                                           (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cutoff)).alias("kept"))
+    fits = scratch.write(medians.select("home", F.array(*VECTOR).alias("c"), F.array(*map(F.lit, floor)).alias("p"),
+                                        F.lit(float("inf")).alias("size"), F.lit(True).alias("falling")), "fit_0")
+    step = 0
+    while fits.filter("falling").limit(1).count():
+        step += 1
+        near = distances(passed, fits.filter("falling"), "home", "inner")
+        limits = scratch.write(near.groupBy("home").agg(F.percentile_approx("distance", CORE, 1000).alias("limit")), f"limit_{step}")
+        core = near.join(limits, "home").filter("distance <= limit")
+        sums = core.groupBy("home").agg(F.count("*").alias("n"), F.array(*[F.sum(x) for x in VECTOR]).alias("s"),
+                                        F.array(*[F.sum(F.col(VECTOR[i]) * F.col(VECTOR[j])) for i, j in pairs]).alias("q"))
+        new = sums.mapInPandas(invert, "home string, c array<double>, p array<double>, size double").alias("new")
+        better = F.coalesce(F.col("new.size") < F.col("old.size"), F.lit(False))
+        fits = scratch.write(fits.alias("old").join(new, "home", "left").select(
+            "home", *[F.when(better, F.col(f"new.{x}")).otherwise(F.col(f"old.{x}")).alias(x) for x in ("c", "p", "size")],
+            (better & (F.col("new.size") < F.col("old.size") - SETTLED)).alias("falling")), f"fit_{step}")
+        scratch.drop(f"limit_{step}", f"fit_{step - 1}")
+    return distances(counted, homes.join(fits, "home"), "_group", "left").select(
+        "doc_id", *COUNTS, "base_failed", "distance", (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cutoff)).alias("kept"))

@@ -176,6 +176,14 @@ def test_quality_rejects_what_differs_from_its_group(spark, empty):
     assert outliers.quality(empty).count() == 0
 
 
+def test_quality_judges_small_groups_by_wider_ones(spark):
+    rows = [(i, " ".join(words(80 + i % 40, i)), "xx" if i % 3 else f"rare{i}", f"s{i % 20}") for i in range(120)]
+    rows += [(900, " | ".join(words(80, 900)), "xx", "s1"), (901, " | ".join(words(80, 901)), "rare", None)]
+    found = outliers.quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert all(r.distance is not None for r in found)
+    assert sorted(r.doc_id for r in found if not r.kept) == [900, 901]
+
+
 def test_toxicity_on_texts_not_trained_on(spark, empty):
     def text(i):
         w = words(60, i)
