@@ -2,7 +2,7 @@
 
 Every text becomes a vector of transformed statistics.  For each language and
 source, the minimum-covariance-determinant estimate gives the centre and spread
-of its most concentrated three quarters: starting from medians, each step keeps the rows
+of its most concentrated half: starting from medians, each step keeps the rows
 nearest to the current estimate and estimates again from those, until the
 determinant stops falling.  All rows take part in every step, as grouped sums;
 the rows themselves never meet.  A group too small to estimate is measured by
@@ -24,10 +24,10 @@ from dugout.llm.words import BLANK, slices, words_of
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 VECTOR = ("x0", "x1", "x2", "x3")
-#: Share of each group's rows that estimates are made from.
-CORE = 0.75
-#: Spread of all rows over that of the nearest ``CORE`` of them.
-WIDER = 1.6
+#: Share of each group's rows that estimates are made from: just over half, so that any smaller share of junk stays outside.
+CORE = 0.51
+#: Spread of all rows over that of the nearest ``CORE`` of them, for normal values in four dimensions.
+WIDER = 2.08
 #: Fall of the determinant's logarithm below which a group's estimate has settled.
 SETTLED = 1e-3
 #: Smallest spread of each statistic; below it, a group of near-equal texts would reject any other.

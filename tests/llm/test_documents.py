@@ -184,6 +184,13 @@ def test_quality_judges_small_groups_by_wider_ones(spark):
     assert sorted(r.doc_id for r in found if not r.kept) == [900, 901]
 
 
+def test_quality_rejects_junk_that_fills_much_of_a_group(spark):
+    junk = " | ".join(words(80, 900))
+    rows = [(i, junk if i % 5 < 2 else " ".join(words(80 + i % 40, i)), "xx", "s") for i in range(300)]
+    found = outliers.quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert all(r.kept == (r.doc_id % 5 >= 2) for r in found)
+
+
 def test_toxicity_on_texts_not_trained_on(spark, empty):
     def text(i):
         w = words(60, i)
