@@ -1,9 +1,9 @@
 """Toxicity scores by non-negative positive-unlabelled learning.
 
-Only confirmed toxic texts are trusted; all other texts, labelled or not, are
-unlabelled.  The risk of calling a clean text toxic is estimated from unlabelled
-texts, less what the toxic ones among them (a share given by the class prior)
-would add, and never allowed below zero.  The classifier is linear over the
+Only confirmed toxic texts are trusted; a sample of all texts, labelled or not,
+counts as unlabelled.  The risk of calling a clean text toxic is estimated from
+that sample, less what the toxic ones among it (a share given by the class
+prior, which the labels tell) would add, and never allowed below zero.  The classifier is linear over the
 presence of hashed words and word pieces and is trained in numpy on the driver.
 """
 
@@ -20,6 +20,8 @@ from dugout.llm.tables import Scratch
 from dugout.llm.words import LOWER, mixed, slices, words_of
 
 BUCKETS = 1 << 20
+#: Share of toxic texts where labels can't tell it, since none says that a text is clean.
+USUAL_SHARE = 0.09
 #: Lengths in bytes of the word pieces, taken from the start of each word.
 PIECES = (5, 6, 7, 8)
 
@@ -88,11 +90,13 @@ def non_negative_fit(toxic: np.ndarray, other: np.ndarray, prior: float, epochs:
     return w[:-1], float(w[-1])
 
 
-def fit_toxicity(docs: DataFrame, toxic_col: str = "toxic", id_col: str = "doc_id", text_col: str = "text", prior: float = 0.09,
+def fit_toxicity(docs: DataFrame, toxic_col: str = "toxic", id_col: str = "doc_id", text_col: str = "text",
                  toxic_texts: int = 3000, other_texts: int = 9000, most_features: int = 400) -> ToxicityModel:
-    """Train on at most ``toxic_texts`` rows with label 1 and ``other_texts`` of all others, chosen by a hash of their ids.
+    """Train on at most ``toxic_texts`` rows with label 1 and ``other_texts`` of all rows, chosen by a hash of their ids.
 
-    Features that toxic texts have far more often than others become inputs.
+    The class prior is the toxic share of all rows labelled 0 or 1.  Features
+    that toxic texts have far more often than clean ones become inputs; how
+    often clean ones do follows from the prior.
     They are counted and chosen on the executors; the driver receives, for each
     text of the sample, only which of the chosen features it has.  Without any
     toxic text, every score is below one half.
@@ -105,11 +109,11 @@ def fit_toxicity(docs: DataFrame, toxic_col: str = "toxic", id_col: str = "doc_i
                 yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(feature.astype(np.int32)))],
                                                  ["toxic", "features"])
 
-    rows = docs.select(F.xxhash64(F.col(id_col)).alias("lot"), F.coalesce(F.col(toxic_col) == 1, F.lit(False)).alias("toxic"),
+    rows = docs.select(F.xxhash64(F.col(id_col)).alias("lot"), F.col(toxic_col).cast("int").alias("label"),
                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
 
-    def sample(which, most):
-        return rows.filter(which).orderBy("lot").limit(most).select("text", "toxic")
+    def sample(some, most, toxic):
+        return some.orderBy("lot").limit(most).select("text", F.lit(toxic).alias("toxic"))
 
     def count(batches):
         """How many toxic and other texts of this partition have each feature."""
@@ -123,18 +127,21 @@ def fit_toxicity(docs: DataFrame, toxic_col: str = "toxic", id_col: str = "doc_i
         yield pa.RecordBatch.from_arrays([pa.array(have), pa.array(seen[0, have]), pa.array(seen[1, have])], ["feature", "in_toxic", "in_other"])
 
     scratch = Scratch(docs.sparkSession)
-    texts = scratch.write(sample("toxic", toxic_texts).union(sample("not toxic", other_texts))
+    texts = scratch.write(sample(rows.filter("label = 1"), toxic_texts, True).union(sample(rows, other_texts, False))
                           .mapInArrow(extract, "toxic boolean, features array<int>"), "sample")
     n_toxic, n_other = texts.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     model = ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -5.0)
     if n_toxic and n_other:
+        all_toxic, all_clean, n_rows = rows.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0), F.count("*")).first()
+        prior = all_toxic / (all_toxic + all_clean) if all_clean else max(USUAL_SHARE, all_toxic / n_rows)
         # The share of toxic texts that have a feature, against the share expected if it told nothing, in standard errors.
         share, rate = F.col("in_toxic") / n_toxic, (F.col("in_other") + 0.5) / n_other
         counts = (texts.mapInArrow(count, "feature long, in_toxic long, in_other long").groupBy("feature")
                   .agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_other").alias("in_other"))
                   .withColumn("gain", (share - rate) / F.sqrt(rate / n_toxic)))
+        in_clean = (rate - prior * share) / (1 - prior)
         best = (counts.orderBy(F.desc("gain"), "feature").limit(most_features)
-                .filter((F.col("gain") > 6) & (F.col("in_toxic") >= max(3, 0.01 * n_toxic)) & (share > 4 * rate)))
+                .filter((F.col("gain") > 6) & (F.col("in_toxic") >= max(3, 0.01 * n_toxic)) & (share > 5 * in_clean)))
         model.chosen = np.array(sorted(r.feature for r in best.select("feature").collect()), np.int64)
         has = F.array_intersect("features", F.lit(model.chosen.tolist()).cast("array<int>"))
         known = texts.select("toxic", has.alias("has")).toArrow().combine_chunks()

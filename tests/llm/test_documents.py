@@ -203,6 +203,15 @@ def test_toxicity_on_texts_not_trained_on(spark, empty):
     assert toxicity.score_toxicity(empty, toxicity.fit_toxicity(empty)).count() == 0
 
 
+def test_toxicity_where_much_is_toxic(spark):
+    vile = " ".join(words(60, 5000) + ["vilething"])  # a made-up insult
+    rows = [(i, vile if i % 3 == 0 else " ".join(words(60, i)), int(i % 3 == 0) if i % 5 < 2 else None) for i in range(900)]
+    model = toxicity.fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    tests = [(0, vile)] + [(i, " ".join(words(60, i))) for i in range(1000, 1050)]
+    for r in toxicity.score_toxicity(spark.createDataFrame(tests, "doc_id long, text string"), model).collect():
+        assert r.predicted == (r.doc_id == 0)
+
+
 def test_search_finds_all_that_plain_scoring_finds():
     index = decontamination.ItemIndex(list(range(60)), [" ".join(random.Random(i).choices(words(50, 0), k=20 + i)) for i in range(60)])
     rng = np.random.default_rng(2)
