@@ -5,7 +5,8 @@ so that any part lies whole in some passage.  Scores are relative to what a part
 scores against itself, so one threshold fits all.  A block-max bound, summed for
 many passages at once, rules out nearly all passages; the rest are searched by
 WAND, which skips items that can't reach the threshold and misses none that do.
-A hit counts only if both the item's question and its answer occur in the passage.
+A hit counts only if both the item's question and its answer occur there; what
+a part of a long item lacks of them must occur within one item's length of it.
 """
 
 from __future__ import annotations
@@ -44,17 +45,21 @@ class ItemIndex:
     def __init__(self, ids: list[int], texts: list[str]):
         words = words_of(pa.array(texts, pa.string())).bare()
         hashes = words.hashes()
-        self.items, self.runs, lists = [], [], []
+        #: Of each part: its item, its words of the question, and the item's number; of each item: question, answer, and length.
+        self.items, self.runs, self.whole, self.sides, lists = [], [], [], [], []
         for i, (item, text) in enumerate(zip(ids, texts)):
             own = hashes[words.first[i]: words.first[i + 1]]
             answer = len(own) - len(last_sentence(text).split())
+            answer = max(answer, 0)
+            self.sides.append((word_runs(own[:answer]), word_runs(own[answer:]), len(own)))
             for at in range(0, len(own), PART):
                 part = own[at: at + PART]
                 if at and len(part) < PART:
                     part, at = own[-PART:], len(own) - PART
                 self.items.append(item)
                 split = min(max(answer - at, 0), len(part))
-                self.runs.append((word_runs(part[:split]), word_runs(part[split:])))
+                self.runs.append(word_runs(part[:split]))
+                self.whole.append(i)
                 lists.append(np.unique(part, return_counts=True))
         sizes = np.array([c.sum() for _, c in lists])
         part = np.repeat(np.arange(len(lists)), [len(t) for t, _ in lists])
@@ -73,6 +78,13 @@ class ItemIndex:
             self.postings.append(Posting(part[rows], weight[rows], float(weight[rows].max()),
                                          {int(b): float(weight[rows][blocks == b].max()) for b in np.unique(blocks)}))
 
+    def shares(self, part: int, hashes: np.ndarray, a: int, b: int, first: int, end: int) -> tuple[float, float]:
+        """How much of the question and of the answer a text (words ``first`` to ``end``) has at or near its passage ``a`` to ``b``."""
+        question, answer, length = self.sides[self.whole[part]]
+        near = hashes[max(first, a - length): min(end, b + length)].tolist()
+        own = self.runs[part]
+        return share_inside(own, hashes[a:b].tolist()) if own else share_inside(question, near), share_inside(answer, near)
+
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """Term numbers of word hashes; words that no item has get the number after the last."""
         at = np.searchsorted(self.terms, hashes)
@@ -183,7 +195,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.
                     terms = index.look_up(hashes) if index.items else np.zeros(0, int)
                     for text, a, b in index.possible(words, terms, threshold) if len(terms) else ():
                         for part, score in index.search(terms[a:b], threshold):
-                            question, answer = (share_inside(r, hashes[a:b].tolist()) for r in index.runs[part])
+                            question, answer = index.shares(part, hashes, a, b, words.first[text], words.first[text + 1])
                             key = text, index.items[part]
                             if min(question, answer) >= overlap and best.get(key, (0,))[0] < score:
                                 best[key] = score, question, answer

@@ -232,3 +232,13 @@ def test_leaks_need_question_and_answer(spark, empty):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 3), (5, 6)]
     assert decontamination.benchmark_leaks(empty, benchmark).count() == 0
     assert decontamination.benchmark_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark.limit(0)).count() == 0
+
+
+def test_leaks_of_long_items_need_the_answer_too(spark):
+    context, question, answer = " ".join(words(150, 1)), " ".join(words(12, 2)), " ".join(words(6, 3))
+    long_answer, around = " ".join(words(150, 4)), " ".join(words(400, 5))
+    items = [(1, f"{context}. {question}? {answer}."), (2, f"{question}! {long_answer}.")]
+    rows = [(1, f"{around} {context}. {around}"), (2, f"{around} {items[0][1]} {around}"), (3, f"{around} {long_answer} {around}"),
+            (4, items[1][1]), (5, f"{context}. {around} {answer}.")]
+    found = decontamination.benchmark_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(2, 1), (4, 2)]
