@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dugout.llm.tables import Scratch
 from dugout.llm.words import Words, slices, words_of
 
 #: Words of a part of an item.  A passage is two steps of this length, and each step begins one.
@@ -39,10 +40,20 @@ class Posting:
     block_most: dict[int, float]
 
 
+@dataclass
+class Spread:
+    """How many parts of all items there are, their mean length, and how many hold each term (sorted)."""
+
+    parts: int
+    mean: float
+    terms: np.ndarray
+    held: np.ndarray
+
+
 class ItemIndex:
-    """Inverted index of item parts."""
+    """Inverted index of item parts.  If these are not all items, ``spread`` describes all of them."""
 
-    def __init__(self, ids: list[int], texts: list[str]):
+    def __init__(self, ids: list[int], texts: list[str], spread: Spread | None = None):
         words = words_of(pa.array(texts, pa.string())).bare()
         hashes = words.hashes()
         #: Of each part: its item, its words of the question, and the item's number; of each item: question, answer, and length.
@@ -52,10 +63,7 @@ class ItemIndex:
             answer = len(own) - len(last_sentence(text).split())
             answer = max(answer, 0)
             self.sides.append((word_runs(own[:answer]), word_runs(own[answer:]), len(own)))
-            for at in range(0, len(own), PART):
-                part = own[at: at + PART]
-                if at and len(part) < PART:
-                    part, at = own[-PART:], len(own) - PART
+            for at, part in parts_of(own):
                 self.items.append(item)
                 split = min(max(answer - at, 0), len(part))
                 self.runs.append(word_runs(part[:split]))
@@ -65,15 +73,18 @@ class ItemIndex:
         part = np.repeat(np.arange(len(lists)), [len(t) for t, _ in lists])
         term = np.concatenate([t for t, _ in lists]) if lists else np.zeros(0, np.uint64)
         count = np.concatenate([c for _, c in lists]) if lists else np.zeros(0)
-        self.terms, which, spread = np.unique(term, return_inverse=True, return_counts=True)
-        rarity = np.log1p((len(lists) - spread + 0.5) / (spread + 0.5))[which]
-        weight = rarity * count * (K1 + 1) / (count + K1 * (1 - B + B * sizes[part] / max(1, sizes.mean() if len(sizes) else 1)))
+        self.terms, which, here = np.unique(term, return_inverse=True, return_counts=True)
+        if spread is None:
+            spread = Spread(len(lists), sizes.mean() if len(sizes) else 1, self.terms, here)
+        held = spread.held[np.searchsorted(spread.terms, self.terms)]
+        rarity = np.log1p((spread.parts - held + 0.5) / (held + 0.5))[which]
+        weight = rarity * count * (K1 + 1) / (count + K1 * (1 - B + B * sizes[part] / max(1, spread.mean)))
         weight /= np.bincount(part, weight, len(lists))[part]
         self.block_most = np.zeros((len(self.terms) + 1, -(-len(lists) // BLOCK)), np.float32)
         np.maximum.at(self.block_most, (which, part // BLOCK), weight.astype(np.float32))
         self.postings = []
         order = np.lexsort((part, which))
-        for rows in np.split(order, np.cumsum(spread)[:-1]) if len(order) else []:
+        for rows in np.split(order, np.cumsum(here)[:-1]) if len(order) else []:
             blocks = part[rows] // BLOCK
             self.postings.append(Posting(part[rows], weight[rows], float(weight[rows].max()),
                                          {int(b): float(weight[rows][blocks == b].max()) for b in np.unique(blocks)}))
@@ -147,6 +158,30 @@ class ItemIndex:
         return found
 
 
+def parts_of(own: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """Parts of an item's words and where each starts; the last one of a long item is whole and overlaps the one before."""
+    starts = [min(at, max(0, len(own) - PART)) for at in range(0, len(own), PART)]
+    return [(at, own[at: at + PART]) for at in starts]
+
+
+def count_terms(items: DataFrame) -> DataFrame:
+    """For each item (``group``, ``text``) and term the number of parts that hold it; a null term has all parts and their words."""
+    def count(batches):
+        for batch in batches:
+            words = words_of(batch.column("text")).bare()
+            hashes = words.hashes()
+            for i, group in enumerate(batch.column("group").to_pylist()):
+                parts = [part for _, part in parts_of(hashes[words.first[i]: words.first[i + 1]])]
+                if parts:
+                    terms, held = np.unique(np.concatenate([np.unique(part) for part in parts]), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array([group] * (len(terms) + 1), pa.int64()), pa.array([None, *terms.view(np.int64).tolist()], pa.int64()),
+                        pa.array([len(parts), *held.tolist()], pa.int64()), pa.array([sum(map(len, parts))] + [0] * len(terms), pa.int64())],
+                        ["group", "term", "parts", "words"])
+
+    return items.select("group", "text").mapInArrow(count, "group long, term long, parts long, words long")
+
+
 def last_sentence(text: str) -> str:
     """The answer of a test item: its last line or sentence; the whole text if there is only one."""
     return re.split(r"(?<=[.?!:])\s+|\n+", text.strip())[-1]
@@ -174,17 +209,28 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.
     ``question`` and ``answer`` that occur there, both at least ``overlap``.
     Null and empty texts, of documents or items, are never found; letter case
     and signs around words don't matter.  Items are taken in groups of bounded size, each of which
-    reads all documents once.
+    reads all documents once; scores don't depend on the grouping.
     """
     plain = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.lower(F.col(text_col).cast("string")).alias("text"))
     items = benchmark.select(F.col(item_col).cast("long").alias("id"), F.lower(F.col(item_text_col).cast("string")).alias("text")).filter(
         F.length(F.btrim("text")) > 0).distinct()
     groups = max(1, -(-items.count() // ITEMS_AT_ONCE))
     schema = "doc_id long, item_id long, score double, question double, answer double"
-    result = None
+    items = items.withColumn("group", F.pmod(F.xxhash64("id", "text"), F.lit(groups)))
+    scratch, result = Scratch(docs.sparkSession), None
+    if groups > 1:
+        counted = scratch.write(count_terms(items), "counted")
+        n_parts, n_words = counted.filter("term is null").agg(F.sum("parts"), F.sum("words")).first()
+        terms = counted.filter("term is not null")
+        held = scratch.write(terms.select("group", "term").distinct().join(terms.groupBy("term").agg(F.sum("parts").alias("held")), "term"), "held")
     for group in range(groups):
-        rows = items.filter(F.pmod(F.xxhash64("id", "text"), F.lit(groups)) == group).toPandas().sort_values(["id", "text"])
-        index = ItemIndex(rows["id"].tolist(), rows["text"].tolist())
+        rows = items.filter(F.col("group") == group).toPandas().sort_values(["id", "text"])
+        spread = None
+        if groups > 1:
+            own = held.filter(F.col("group") == group).toPandas()
+            terms, order = np.unique(own["term"].to_numpy(np.int64).view(np.uint64), return_index=True)
+            spread = Spread(n_parts, n_words / n_parts, terms, own["held"].to_numpy()[order])
+        index = ItemIndex(rows["id"].tolist(), rows["text"].tolist(), spread)
 
         def find(batches, index=index):
             for whole in batches:
@@ -206,4 +252,6 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.
 
         found = plain.mapInArrow(find, schema)
         result = found if result is None else result.union(found)
+    if groups > 1:
+        scratch.drop("counted", "held")
     return result

@@ -242,3 +242,15 @@ def test_leaks_of_long_items_need_the_answer_too(spark):
             (4, items[1][1]), (5, f"{context}. {around} {answer}.")]
     found = decontamination.benchmark_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(2, 1), (4, 2)]
+
+
+def test_leak_scores_do_not_depend_on_groups_of_items(spark, monkeypatch):
+    items = [(i, " ".join(random.Random(i).choices(words(50, 0), k=20 + 2 * i)) + ". " + " ".join(words(4, i)) + ".") for i in range(40)]
+    rows = [(i, " ".join(text.split()[i % 9:])) for i, text in items]
+    docs, benchmark = spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+
+    def found():
+        return {(r.doc_id, r.item_id): round(r.score, 9) for r in decontamination.benchmark_leaks(docs, benchmark).collect()}
+    at_once = found()
+    monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", 10)
+    assert len(at_once) >= 30 and found() == at_once
