@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dugout.llm import decontamination, language, near_duplicates, outliers, packing, repeats, token_files, tokens, toxicity
+from dugout.llm import credentials, decontamination, language, near_duplicates, outliers, packing, repeats, token_files, tokens, toxicity
 from dugout.llm.tables import Scratch
 from dugout.sources.tables import read_table
 
@@ -60,3 +60,12 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find all documents that contain items of the benchmark."""
     return decontamination.benchmark_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the secrets of all documents: how many fixed patterns find, and digests of where all of them stand."""
+    found = credentials.find_secrets(read_table(spark, data_dir, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("secrets", lambda s: s["kind"] != "novel")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, ("assign", "access", "hex")), F.sha2(listed(base), 256).alias("base_sha256"), listed("secrets").alias("spans"))

@@ -106,6 +106,22 @@ def words_of(column: pa.Array) -> Words:
     return Words(data, offsets, starts, lengths, np.searchsorted(starts, offsets))
 
 
+def joined(words: Words, keep: np.ndarray) -> pa.Array:
+    """The texts of the words to keep, one space between them."""
+    starts, sizes = words.starts[keep], words.lengths[keep] + 1
+    bounds = np.append(0, np.cumsum(keep))[words.first]
+    full = bounds[1:] > bounds[:-1]
+    sizes[bounds[1:][full] - 1] -= 1
+    ends = np.cumsum(sizes)
+    at = np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+    out = words.data[np.minimum(at, len(words.data) - 1)] if len(at) else np.zeros(0, np.uint8)
+    spaced = np.ones(len(sizes), bool)
+    spaced[bounds[1:][full] - 1] = False
+    out[ends[spaced] - 1] = 32
+    offsets = np.append(0, ends)[bounds]
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(out)).cast(pa.string())
+
+
 def slices(batch: pa.RecordBatch, column: str, most: int = 4_000_000):
     """Cut a batch into batches of about ``most`` bytes of text, at least one row each."""
     sizes = np.array([0 if n is None else n for n in pa.compute.binary_length(batch.column(column)).to_pylist()])
