@@ -254,3 +254,20 @@ def test_leak_scores_do_not_depend_on_groups_of_items(spark, monkeypatch):
     at_once = found()
     monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", 10)
     assert len(at_once) >= 30 and found() == at_once
+
+
+@pytest.mark.parametrize("common, pair", [(350, 358)])
+def test_near_duplicates_inside_a_crowd(spark, common, pair):
+    """Texts of one template that are almost alike; only the two of a pair, on ids far apart, are alike enough."""
+    rng, template = random.Random(common), words(400, 11)
+    own = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    texts, n_pairs = [], 100
+    for _ in range(n_pairs):
+        both = own(pair - common)
+        texts += [template[:common] + both + own(400 - pair), template[:common] + both + own(400 - pair)]
+    texts += [template[:common] + own(400 - common) for _ in range(2000)]
+    ids = rng.sample(range(10**6), len(texts))
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in zip(ids, texts)], "doc_id long, text string").repartition(4)
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(table).collect()}
+    expected = {i: i for i in ids} | {i: min(ids[k: k + 2]) for k in range(0, 2 * n_pairs, 2) for i in ids[k: k + 2]}
+    assert found == expected
