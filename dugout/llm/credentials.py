@@ -19,6 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dugout.llm.tables import Scratch
 from dugout.llm.words import constants, joined, mixed, slices, words_of
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
@@ -63,13 +64,22 @@ def widespread_words(docs: DataFrame, text_col: str = "text") -> list[str]:
                 yield found.filter(pc.match_substring_regex(found.column("word"), "^[a-z]+$"))
 
     counts = docs.select(F.col(text_col).cast("string").alias("text")).mapInArrow(count, "word string, n long")
-    top = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(DICTIONARY_BYTES // 4)
+    scratch = Scratch(docs.sparkSession)
+    totals = scratch.write(counts.groupBy("word").agg(F.sum("n").alias("n")), "words")
+    # Only words as widespread as the last that fits, to the next power of two, go to the driver.
+    size, least = 0, 0
+    for row in totals.groupBy(F.floor(F.log2("n")).alias("level")).agg(F.sum(F.length("word") + 1).alias("bytes")).orderBy(F.desc("level")).collect():
+        size, least = size + row.bytes, 2**row.level
+        if size >= DICTIONARY_BYTES:
+            break
+    top = totals.filter(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(DICTIONARY_BYTES // 4)
     chosen, room = [], DICTIONARY_BYTES
     for row in top.collect():
         room -= len(row.word) + 1
         if room < 0:
             break
         chosen.append(row.word)
+    scratch.drop("words")
     return chosen
 
 
