@@ -272,16 +272,23 @@ def matchup_frame(games: DataFrame, game: DataFrame, pitcher_counts: DataFrame,
 
 def matchup_diff(game: DataFrame, pitcher_counts: DataFrame, team_batting: DataFrame,
                  team_pitching: DataFrame, boxscore: DataFrame,
-                 n_chunks: int | None = None) -> DataFrame:
+                 n_chunks: int | None = None, only: DataFrame | None = None) -> DataFrame:
     """The per-game home-minus-away feature table (26 columns), unordered.
 
     One row per game with a box score, a starter grain row for both listed
     starters and batting and pitching rows for both teams.  Each difference
     is NULL when either side is NULL; the weather columns are each side's
-    own change since its previous game.
+    own change since its previous game.  ``only`` (``game_id``) restricts the
+    result to some games; the history of their pitchers and teams still counts.
     """
     games = (game.join(boxscore.select("game_id", "winner_home_or_away"), "game_id")
              .select(*MATCHUP_KEYS, "local_date", "winner_home_or_away"))
+    if only is not None:
+        games = games.join(only, "game_id", "left_semi")
+        pitchers, teams = (games.select(F.explode(F.array(*pair)).alias(name)).distinct() for name, pair in (
+            ("pitcher", ("home_pitcher", "away_pitcher")), ("team_id", ("home_team_id", "away_team_id"))))
+        pitcher_counts = pitcher_counts.join(pitchers, "pitcher", "left_semi")
+        team_batting, team_pitching = (t.join(teams, "team_id", "left_semi") for t in (team_batting, team_pitching))
     both = matchup_frame(games, game, pitcher_counts, team_batting, team_pitching, boxscore, n_chunks)
     return both.select(
         *MATCHUP_KEYS,

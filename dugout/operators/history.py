@@ -70,15 +70,16 @@ def time_key(c: Column, dtype) -> Column:
     raise TypeError(f"cannot order history by a column of type {dtype}")
 
 
-def chunk_bounds(df: DataFrame, key: str, n_chunks: int, rel_error: float = 0.001) -> list[float]:
+def chunk_bounds(df: DataFrame, key: str, n_chunks: int) -> list[float]:
     """Approximate quantiles of ``key`` that cut it into about ``n_chunks`` ranges.
 
-    Only the ``n_chunks - 1`` cut points reach the driver.
+    Only the ``n_chunks - 1`` cut points reach the driver.  Ranks are off by a
+    quarter of a range at most, so that neighbouring cut points differ.
     """
     if n_chunks <= 1:
         return []
     probs = [i / n_chunks for i in range(1, n_chunks)]
-    cuts = df.approxQuantile(key, probs, rel_error)
+    cuts = df.approxQuantile(key, probs, min(0.001, 0.25 / n_chunks))
     return sorted(set(float(c) for c in cuts if c is not None))
 
 

@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.operators import baseball as bb
+from dugout.operators.history import materialize
 from dugout.operators.stages import RollingBattingAverage
+from dugout.operators.upkeep import refresh_matchups
 from dugout.session import results_root
 from dugout.sources.sinks import overwrite_table, table_exists, write_table_if_absent
 from dugout.sources.tables import read_table
@@ -192,7 +194,8 @@ WINDOW w AS (PARTITION BY team_id ORDER BY game_id)
 
 # ------------------------------------------------------------------ matchups
 
-def _game_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def game_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The raw tables behind the matchup features, by the argument names of ``matchup_diff``."""
     return {
         "game": _t(spark, data_dir, "game"),
         "pitcher_counts": _t(spark, data_dir, "pitcher_counts"),
@@ -215,10 +218,23 @@ def build_matchup_table(spark: SparkSession, data_dir: str, root: str | None = N
     """
     path = matchup_table_path(spark, data_dir, root)
     if not table_exists(spark, path):
-        write_table_if_absent(bb.matchup_diff(**_game_tables(spark, data_dir)).orderBy("game_id"), path)
+        write_table_if_absent(bb.matchup_diff(**game_tables(spark, data_dir)).orderBy("game_id"), path)
     return spark.read.parquet(path)
 
 
+def refresh_matchup_table(spark: SparkSession, path: str, tables: dict[str, DataFrame], late: dict[str, DataFrame]) -> DataFrame:
+    """Bring the matchup table saved at ``path`` up to date with rows that arrived late, and tell what changed.
+
+    See :func:`dugout.operators.upkeep.refresh_matchups`.  The new table is
+    complete in the checkpoint folder before the saved one is replaced, and
+    nothing is written if no row has changed.
+    """
+    refreshed = materialize(refresh_matchups(spark.read.parquet(path), tables, late))
+    if refreshed.filter("change != 'same'").limit(1).count():
+        overwrite_table(refreshed.drop("change").orderBy("game_id"), path)
+    return refreshed
+
+
 def matchup_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-game home-minus-away feature table, ordered by ``game_id``."""
     return build_matchup_table(spark, data_dir).orderBy("game_id")
@@ -228,7 +244,7 @@ def matchup_side_features(spark: SparkSession, data_dir: str, root: str | None =
     """Home and away features side by side (table ``final_individual_features``)."""
     path = f"{results_root(spark, data_dir, root)}/final_individual_features"
     if not table_exists(spark, path):
-        table = bb.matchup_sides(pregame=_t(spark, data_dir, "pregame"), **_game_tables(spark, data_dir))
+        table = bb.matchup_sides(pregame=_t(spark, data_dir, "pregame"), **game_tables(spark, data_dir))
         write_table_if_absent(table.orderBy("game_id"), path)
     return spark.read.parquet(path).orderBy("game_id")
 

@@ -10,16 +10,18 @@ retraining is asked for.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.functions.tails import normal_two_sided
 from dugout.operators import evaluation as ev
 from dugout.operators import models as mdl
-from dugout.operators.baseball import MATCHUP_FEATURES
+from dugout.operators.baseball import MATCHUP_FEATURES, MATCHUP_KEYS, WEATHER_COLUMNS, matchup_diff
+from dugout.operators.history import materialize
 from dugout.operators.logistic import fit_logistic
 from dugout.operators.ranking import rank_predictors
-from dugout.plans.features import build_matchup_table, starter_game_grain
+from dugout.operators.upkeep import known_tables, upcoming_features
+from dugout.plans.features import build_matchup_table, game_tables, starter_game_grain
 from dugout.plans.reports import pair_screening
 from dugout.session import results_root
 from dugout.sources.sinks import overwrite_table
@@ -286,6 +288,65 @@ def saved_model_reuse(spark: SparkSession, data_dir: str, model_path: str | None
     return before.join(after, "game_id")
 
 
+# ------------------------------------------------------------------ games to come, and past seasons
+
+def upcoming_game_forecast(spark: SparkSession, data_dir: str, cutoff: str = "2012-09-01 00:00:00") -> DataFrame:
+    """Home-win probability of all games from ``cutoff`` on, from what was known before it.
+
+    Nothing but the schedule is used of later games.  The logistic model has
+    the pitcher and team differences, and is fitted to the model rows of the
+    games before ``cutoff``.  ``probability`` is NULL if a difference is, or if
+    the likelihood has no finite maximum.
+    """
+    tables = game_tables(spark, data_dir)
+    known = known_tables(tables, cutoff)
+    features = [f for f in MATCHUP_FEATURES if f not in WEATHER_COLUMNS]
+    fit = fit_logistic(model_rows(matchup_diff(**known)), features, "label").get(None)
+    games = tables["game"].join(known["game"], "game_id", "left_anti").filter("local_date is not null").select("game_id", "local_date", *MATCHUP_KEYS[1:])
+    coef = F.array(*map(F.lit, fit.coef.tolist())) if fit and fit.converged else F.lit(None).cast("array<double>")
+    return upcoming_features(games, **known).withColumn("probability", _probability(coef, features))
+
+
+def _probability(coef: Column, features: list[str]) -> Column:
+    """Logistic probability with the coefficients in an array, intercept first."""
+    eta = F.get(coef, F.lit(0))
+    for i, f in enumerate(features):
+        eta = eta + F.get(coef, F.lit(i + 1)) * F.col(f)
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
+
+
+def backtest(rows: DataFrame, features: list[str], num_trees: int = 100, seed: int = 0) -> DataFrame:
+    """Score every year but the first with models fitted to the rows of all earlier years.
+
+    ``rows`` has ``game_id``, ``Year``, ``label`` and the features.  A default
+    forest and an unpenalised logit are fitted anew for each year; all logits
+    are fitted together.  Returns one row per year and model with the metrics
+    of :func:`dugout.operators.evaluation.metrics_by`, which are NULL for a
+    logit without a finite maximum.
+    """
+    spark = rows.sparkSession
+    rows = materialize(rows.select("game_id", "Year", "label", *features))
+    sizes = {r["Year"]: r["count"] for r in rows.groupBy("Year").count().collect()}
+    years = sorted(sizes)[1:]
+    n_train = {y: sum(n for earlier, n in sizes.items() if earlier < y) for y in years}
+    logits = fit_logistic(rows, features, "label", group="Year", earlier=True)
+    fitted = spark.createDataFrame([(y, n_train[y], logits[y].coef.tolist() if logits[y].converged else None) for y in years],
+                                   "Year int, n_train bigint, coef array<double>")
+    scored = rows.join(fitted, "Year").select("Year", F.lit("logit_full").alias("model"), "label", _probability(F.col("coef"), features).alias("probability"))
+    for year in years:
+        forest = mdl.forest_pipeline(features, num_trees=num_trees, seed=seed).fit(rows.filter(F.col("Year") < year))
+        test = mdl.score_binary(forest, rows.filter(F.col("Year") == year))
+        scored = scored.union(test.select(F.lit(year).alias("Year"), F.lit("forest_default"), "label", "probability"))
+    metrics = ev.metrics_by(materialize(scored), ["Year", "model"])
+    return metrics.join(fitted.select("Year", "n_train"), "Year").select(
+        F.col("Year").cast("int").alias("test_year"), "model", "n_train", "n_test", "home_win_share", "accuracy", "auc", "brier")
+
+
+def season_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well models of earlier seasons predict the home wins of each season."""
+    return backtest(prepared_rows(spark, data_dir), MATCHUP_FEATURES)
+
+
 # ------------------------------------------------------------------ comparison
 
 def _logit_scores(rows: DataFrame, terms: DataFrame, features: list[str]) -> DataFrame:
