@@ -103,6 +103,24 @@ def chunks_for(rows: int, rows_per_chunk: int = 1_000_000) -> int:
     return max(LEAST_CHUNKS, -(-rows // rows_per_chunk))
 
 
+def row_ranks(df: DataFrame, by: list[str], order: list[str], out: str = "rank") -> DataFrame:
+    """Number the rows of each group from 1, in ascending ``order``.
+
+    Spark sorts the rows by ranges of group and order together, so a group of
+    any size spreads over many tasks.  Rows are numbered within each range, and
+    only the sizes of the ranges are added up.  ``by`` must not be NULL.
+    """
+    placed = materialize(df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+                         .withColumn("_at", F.monotonically_increasing_id()))
+    # The upper bits of the id are the range's number, the lower 33 the place in it.
+    placed = placed.withColumn("_range", F.shiftright("_at", 33))
+    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy(*by, "_range").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_size")).select(
+        *by, "_range", "_first", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    rank = F.col("_before") + F.col("_at") - F.col("_first") + 1
+    return placed.join(sizes, [*by, "_range"]).select(*[F.col(q(c)) for c in df.columns], rank.cast("int").alias(out))
+
+
 def prefix_sums(df: DataFrame, entity: list[str], order: list[Column],
                 measures: dict[str, Column], chunk_key: Column,
                 n_chunks: int | None = None, bounds: list[float] | None = None,

@@ -16,12 +16,13 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from dugout.functions.bins import edge, left_closed_bin
 from dugout.functions.tails import normal_two_sided, student_t_two_sided
+from dugout.operators.history import row_ranks
 from dugout.operators.logistic import fit_logistic
 from dugout.operators.profile import CONTINUOUS_MIN_LEVELS, clean, sorted_levels
 
@@ -133,7 +134,7 @@ def _bin_profile(rows: DataFrame, predictors: list[str]) -> dict[str, dict]:
 def predictor_bins(rows: DataFrame, predictors: list[str], response: str,
                    profile: dict[str, dict] | None = None,
                    min_levels: int = CONTINUOUS_MIN_LEVELS) -> DataFrame:
-    """Bin table ``(predictor, bin, n, mean)`` of the response for every predictor.
+    """Bin table ``(predictor, bin, j, n, mean)`` of the response for every predictor; ``j`` numbers the occupied bins from 1.
 
     Continuous predictors (numeric, more than ``min_levels`` levels) use the
     left-closed bins 1..11; numeric categoricals with ``k`` levels use
@@ -157,16 +158,19 @@ def predictor_bins(rows: DataFrame, predictors: list[str], response: str,
         stacked = rows.select(y.alias("y"), F.inline(items))
         binned = stacked.select("y", "predictor", left_closed_bin(
             F.col("x"), F.col("lo"), F.col("hi"), F.col("intervals")).alias("bin"))
-        parts.append(binned.groupBy("predictor", "bin").agg(F.count(F.lit(1)).alias("n"), F.avg("y").alias("mean")))
+        occupied = binned.groupBy("predictor", "bin").agg(F.count(F.lit(1)).alias("n"), F.avg("y").alias("mean"))
+        # A numeric predictor has a dozen bins at most, or as many as a categorical one may have levels.
+        listed = occupied.groupBy("predictor").agg(F.array_sort(F.collect_list(F.struct("bin", "n", "mean"))).alias("bins"))
+        parts.append(listed.select("predictor", F.posexplode("bins").alias("j", "b")).select(
+            "predictor", "b.bin", (F.col("j") + 1).alias("j"), "b.n", "b.mean"))
     if strings:
         items = F.array(*[F.struct(F.lit(p).alias("predictor"), clean(rows, p).cast("string").alias("level"))
                           for p in strings])
         levels = (rows.select(y.alias("y"), F.inline(items))
                   .groupBy("predictor", "level").agg(F.count(F.lit(1)).alias("n"), F.avg("y").alias("mean")))
-        rank = Window.partitionBy("predictor").orderBy("level")
-        parts.append(levels.select("predictor", F.row_number().over(rank).cast("int").alias("bin"), "n", "mean"))
+        parts.append(row_ranks(levels, ["predictor"], ["level"], "bin").select("predictor", "bin", F.col("bin").alias("j"), "n", "mean"))
     if not parts:
-        return rows.sparkSession.createDataFrame([], "predictor string, bin int, n bigint, mean double")
+        return rows.sparkSession.createDataFrame([], "predictor string, bin int, j int, n bigint, mean double")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -182,10 +186,8 @@ def dmr_from_bins(bins: DataFrame, mu: float, total: int) -> DataFrame:
     *number* ``j`` (the position), 0 when that bin is empty.  A predictor with
     one occupied bin scores NULL.
     """
-    pos = Window.partitionBy("predictor").orderBy("bin")
-    ranked = bins.withColumn("j", F.row_number().over(pos))
     counts = bins.select("predictor", F.col("bin").alias("j"), F.col("n").alias("c"))
-    joined = ranked.join(counts, ["predictor", "j"], "left")
+    joined = bins.join(counts, ["predictor", "j"], "left")
     sq = (F.col("mean") - F.lit(mu)) ** 2
     agg = joined.groupBy("predictor").agg(
         F.count(F.lit(1)).alias("m"), F.max("bin").alias("b_m"), F.sum(sq).alias("_ss"),
