@@ -46,11 +46,18 @@ class Layout:
 
     def read(self, record: dict) -> list[tuple[str, str]]:
         if self.turns:
-            return [(ROLES.get(t[self.role], t[self.role] or ""), t[self.text] or "") for t in record[self.turns]]
-        return [(role, "\n\n".join(record[n] for n in names if record.get(n))) for role, names in self.fields
+            said = [(plain(t.get(self.role)), plain(t.get(self.text))) for t in record[self.turns]]
+            return [(ROLES.get(role, role), text) for role, text in said]
+        return [(role, "\n\n".join(filter(None, (plain(record.get(n)) for n in names)))) for role, names in self.fields
                 if any(n in record for n in names)]
 
 
+def plain(value) -> str:
+    """A field's text: empty for null, JSON for what isn't text, and no half of a surrogate pair alone."""
+    text = value if isinstance(value, str) else "" if value is None else json.dumps(value, ensure_ascii=False)
+    return re.sub("[\ud800-\udfff]", "\ufffd", text)
+
+
 #: Other names that layouts use for the roles.
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant"}
 
@@ -78,6 +85,19 @@ def fingerprint(paths: set[str]) -> str:
 
 BY_FINGERPRINT = {fingerprint(paths): layout for layout in LAYOUTS for paths in layout.path_sets()}
 
+
+def layout_of(record: dict) -> Layout | None:
+    """The layout with the record's fields.  If there is none, fields that a layout doesn't know, such as an id, are left aside."""
+    paths = field_paths(record)
+    found = BY_FINGERPRINT.get(fingerprint(paths))
+    if found:
+        return found
+    for layout in LAYOUTS:
+        if BY_FINGERPRINT.get(fingerprint(paths & set().union(*layout.path_sets()))) is layout:
+            # A list of turns may also hold things that aren't turns.
+            return layout if not layout.turns or all(isinstance(t, dict) for t in record[layout.turns]) else None
+    return None
+
 #: A control string of the template, with any backslashes that escaping has put after its first character.
 _CONTROL = re.compile(r"([\[<])(\\*)(/?(?:INST\]|s>))")
 _ESCAPED = re.compile(r"([\[<])\\(\\*/?(?:INST\]|s>))")
@@ -117,7 +137,9 @@ def format_records(records: DataFrame, id_col: str = "conv_id", part_col: str =
     Returns ``conv_id``, ``part``, ``layout``, ``formatted`` and ``loss`` (starts
     and ends of the texts to learn from).  A null, broken or empty record, or one
     of an undeclared layout, gives a null layout and an empty text, so that it
-    can be found.  Null roles and texts count as empty.  Other columns are not read.
+    can be found.  Null and missing roles and texts count as empty, numbers and
+    objects as their JSON, and fields that no layout names are ignored.  Other
+    columns are not read.
     """
     def run(batches):
         for batch in batches:
@@ -125,10 +147,10 @@ def format_records(records: DataFrame, id_col: str = "conv_id", part_col: str =
             for raw in batch.column(2).to_pylist():
                 try:
                     record = json.loads(raw or "null")
-                except ValueError:
-                    record = None
-                layout = BY_FINGERPRINT.get(fingerprint(field_paths(record))) if isinstance(record, dict) else None
-                text, spans = render(layout.read(record)) if layout else ("", [])
+                    layout = layout_of(record) if isinstance(record, dict) else None
+                    text, spans = render(layout.read(record)) if layout else ("", [])
+                except (ValueError, RecursionError):     # broken, or nested too deep to be a conversation
+                    layout, text, spans = None, "", []
                 names.append(layout and layout.name)
                 texts.append(text)
                 losses.append([{"start": a, "end": b} for a, b in spans])

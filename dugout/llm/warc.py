@@ -37,7 +37,10 @@ def inflated(data: bytes) -> bytes:
     parts = []
     while data[:2] == b"\x1f\x8b":
         member = zlib.decompressobj(31)
-        parts.append(member.decompress(data))
+        try:
+            parts.append(member.decompress(data))
+        except zlib.error:                 # damaged from here on
+            break
         data = member.unused_data
     return b"".join(parts) if parts else data
 
@@ -48,6 +51,30 @@ def header_lines(text: bytes) -> dict[str, str]:
     return {name.strip(): value.strip() for name, colon, value in (line.partition(":") for line in lines) if colon}
 
 
+#: Header names that the standard gives in this spelling; files may use any case.
+NAMES = {name.lower(): name for name in (
+    "WARC-Type", "WARC-Record-ID", "WARC-Date", "WARC-Target-URI", "WARC-Refers-To", "WARC-Concurrent-To", "WARC-Payload-Digest",
+    "WARC-Block-Digest", "Content-Type", "Content-Length")}
+
+
+def body_of(http: dict[str, str], body: bytes) -> bytes:
+    """The body of an HTTP answer, put together from its chunks and decompressed.  Damaged bodies end where the damage starts."""
+    http = {k.lower(): v.lower() for k, v in http.items()}
+    if "chunked" in http.get("transfer-encoding", ""):
+        parts, at = [], 0
+        while (size := re.compile(rb"\s*([0-9a-fA-F]+)[^\r\n]*\r\n").match(body, at)) and int(size[1], 16):
+            at = size.end() + int(size[1], 16)
+            parts.append(body[size.end(): at])
+        body = b"".join(parts) if parts or size else body
+    if re.search("gzip|deflate", http.get("content-encoding", "")):
+        for window in (47, -15):           # with a header, or bare
+            try:
+                return zlib.decompressobj(window).decompress(body)
+            except zlib.error:
+                continue
+    return body
+
+
 def split_records(data: bytes):
     """(headers, block) of each record of an archive file.  Damaged parts are passed over, up to the next record's start."""
     at = data.find(b"WARC/")
@@ -55,7 +82,7 @@ def split_records(data: bytes):
         end = data.find(b"\r\n\r\n", at)
         if end < 0:
             return
-        headers = header_lines(data[data.find(b"\r\n", at): end])
+        headers = {NAMES.get(k.lower(), k): v for k, v in header_lines(data[data.find(b"\r\n", at): end]).items()}
         size = headers.get("Content-Length", "")
         if size.isdigit() and end + 4 + int(size) <= len(data):
             stop = end + 4 + int(size)
@@ -109,17 +136,21 @@ def derive(headers: dict[str, str], block: bytes) -> list[tuple[dict[str, str],
     """The conversion and metadata records of one response record."""
     head, _, body = block.partition(b"\r\n\r\n")
     http = header_lines(head.partition(b"\r\n")[2])
-    kind = next((v for k, v in http.items() if k.lower() == "content-type"), "")
+    kind = next((v.lower() for k, v in http.items() if k.lower() == "content-type"), "")
+    payload, body = body, body_of(http, body)
     charset = re.search(r"charset=[\"']?([\w.:-]+)", kind)
     try:
         page = body.decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:
         page = body.decode("utf-8", "replace")
-    text = page_text(page).encode() if "html" in kind.lower() or not kind else page.encode()
+    markup = "html" in kind or not kind
+    # Pictures and other binary bodies have no text.
+    text = page_text(page).encode() if markup else page.encode() if re.match("text/|application/(json|xml|javascript)", kind) else b""
+    page = page if markup else ""
     source = headers.get("WARC-Record-ID", "")
     ids = {k: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source} {k}')}>" for k in ("conversion", "metadata")}
     title = _TITLE.search(page)
-    fields = [("source-digest", headers.get("WARC-Payload-Digest") or digest(body)), ("source-status", head.partition(b"\r\n")[0].decode("utf-8", "replace")),
+    fields = [("source-digest", headers.get("WARC-Payload-Digest") or digest(payload)), ("source-status", head.partition(b"\r\n")[0].decode("utf-8", "replace")),
               *((f"source-header-{k.lower()}", v) for k, v in http.items()),
               *([("title", " ".join(html.unescape(title[1]).split()))] if title else []),
               *(("outlink", " ".join(html.unescape(next(filter(None, link), "")).split())) for link in _LINK.findall(page))]
@@ -161,14 +192,14 @@ def derivative_summary(records: DataFrame, id_header: str) -> DataFrame:
             rows = []
             for headers, block in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 headers, row = dict(headers), {}
-                if headers["WARC-Type"] == "metadata":
+                if headers.get("WARC-Type") == "metadata":
                     lines = [line.split(": ", 1) for line in block.decode().split("\r\n") if ": " in line]
                     fields = dict(reversed(lines))
                     found = fields.get(f"source-header-{id_header.lower()}", "")
                     row = {"id": int(found) if found.lstrip("-").isdigit() else None, "source_digest": fields.get("source-digest"), "title": fields.get("title"),
-                           "n_outlinks": sum(k == "outlink" for k, _ in lines), "part": headers["WARC-Concurrent-To"]}
-                elif headers["WARC-Type"] == "conversion":
-                    row = {"target_uri": headers.get("WARC-Target-URI"), "n_chars": len(block.decode()), "text_digest": headers["WARC-Block-Digest"], "own": headers["WARC-Record-ID"]}
+                           "n_outlinks": sum(k == "outlink" for k, _ in lines), "part": headers.get("WARC-Concurrent-To")}
+                elif headers.get("WARC-Type") == "conversion":
+                    row = {"target_uri": headers.get("WARC-Target-URI"), "n_chars": len(block.decode()), "text_digest": headers.get("WARC-Block-Digest"), "own": headers.get("WARC-Record-ID")}
                 rows.append({"refers_to": headers.get("WARC-Refers-To"), **row})
             yield pa.RecordBatch.from_pylist(rows, pa.schema([(n, pa.int64() if n in ("id", "n_outlinks", "n_chars") else pa.string()) for n in names]))
 

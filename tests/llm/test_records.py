@@ -61,3 +61,34 @@ def test_derivatives_of_archive_files(spark, tmp_path):
     rows = warc.derivative_summary(again, "X-Id").collect()
     assert all(r["X-Id"] == 7 and r.linked for r in rows) and len(rows) == 5
     assert warc.derivatives(again).count() == 0
+
+
+def test_odd_chat_records_end_no_job(spark):
+    turn = {"role": "user", "content": "hi"}
+    odd = [{"messages": [{"role": "user", "content": 5}]}, {"messages": [{"role": "user"}, turn]}, {"id": 7, "source": {"a": [1]}, "messages": [turn]},
+           {"id": "x", "prompt": "hi", "response": None}, {"id": 1, "messages": [turn, 3]}]
+    raw = [json.dumps(r) for r in odd] + ['{"prompt": "\\ud800", "response": "x"}', '{"messages": ' + "[" * 100_000 + "]" * 100_000 + "}"]
+    table = spark.createDataFrame([(i, 0, r) for i, r in enumerate(raw)], "conv_id long, part long, record string")
+    formatted = {r.conv_id: r for r in chat.format_records(table).collect()}
+    assert [formatted[i].layout for i in range(7)] == ["messages"] * 3 + ["prompt_response", None, "prompt_response", None]
+    assert [chat.parse(formatted[i].formatted) for i in range(4)] == [[("user", "5")], [("user", ""), ("user", "hi")], [("user", "hi")], [("user", "hi"), ("assistant", "")]]
+
+
+def test_archives_with_odd_headers_and_encoded_bodies(spark, tmp_path):
+    page = b"<p>one</p><p>two"
+    packed = gzip.compress(page)
+    chunked = b"%x\r\n%b\r\n%x;x=y\r\n%b\r\n0\r\n\r\n" % (5, packed[:5], len(packed) - 5, packed[5:])
+    answers = {"plain": (b"Content-Type: TEXT/HTML", page), "both": (b"content-type: text/html\r\nTransfer-Encoding: chunked\r\nContent-Encoding: gzip", chunked),
+               "picture": (b"Content-Type: image/png", b"\x89PNG\x00"), "note": (b"Content-Type: text/plain", b"a < b")}
+    records = []
+    for name, (head, body) in answers.items():
+        block = b"HTTP/1.1 200 OK\r\n" + head + b"\r\n\r\n" + body
+        records.append(f"WARC/1.0\r\nwarc-type: response\r\nwarc-record-id: <{name}>\r\ncontent-length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n")
+    records.append(b"WARC/1.0\r\nContent-Length: 1\r\n\r\nx\r\n\r\n")
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(b"x" * 100)[:20] + b"damaged")
+    read = warc.read_warc(spark, str(tmp_path))
+    assert read.count() == 5
+    texts = {r.headers["WARC-Refers-To"]: bytes(r.block) for r in warc.derivatives(read).collect() if r.headers["WARC-Type"] == "conversion"}
+    assert texts == {"<plain>": b"one\ntwo", "<both>": b"one\ntwo", "<picture>": b"", "<note>": b"a < b"}
+    assert warc.derivative_summary(read, "x").count() == 1
