@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dugout.operators import baseball as bb
+from dugout.operators.drift import yearly_drift
 from dugout.operators.history import materialize
+from dugout.operators.schedule import rest_and_streaks
 from dugout.operators.stages import RollingBattingAverage
 from dugout.operators.upkeep import refresh_matchups
 from dugout.session import results_root
@@ -431,6 +433,60 @@ FROM f
 """
 
 
+def rest_and_streak_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rest, recent load, streak, road trip and the starter's rest, per team and game."""
+    return rest_and_streaks(_t(spark, data_dir, "game"), _t(spark, data_dir, "team_batting_counts"), starter_game_grain(spark, data_dir))
+
+
+REST_AND_STREAK_FEATURES_SQL = f"""
+WITH grain AS ({STARTER_GAME_GRAIN_SQL}),
+sides AS (
+  SELECT game_id, local_date, home_team_id AS team_id, home_pitcher AS pitcher, 1 AS home FROM game WHERE local_date IS NOT NULL AND home_team_id <> away_team_id
+  UNION ALL
+  SELECT game_id, local_date, away_team_id, away_pitcher, 0 FROM game WHERE local_date IS NOT NULL AND home_team_id <> away_team_id),
+numbered AS (
+  SELECT s.*, coalesce(sign(b.finalScore - b.opponent_finalScore), 0) AS result,
+    row_number() OVER (PARTITION BY s.team_id ORDER BY s.local_date, s.game_id) AS i
+  FROM sides s LEFT JOIN team_batting_counts b ON b.game_id = s.game_id AND b.team_id = s.team_id)
+SELECT t.game_id, t.team_id,
+  CAST(date_diff('day', CAST(p.local_date AS DATE), CAST(t.local_date AS DATE)) AS INTEGER) AS rest_days,
+  (SELECT count(*) FROM numbered o WHERE o.team_id = t.team_id AND o.i < t.i
+     AND date_diff('day', CAST(o.local_date AS DATE), CAST(t.local_date AS DATE)) <= 7) AS games_last_7_days,
+  CAST(coalesce(p.result, 0) * (t.i - 1 - coalesce(
+     (SELECT max(o.i) FROM numbered o WHERE o.team_id = t.team_id AND o.i < t.i AND o.result <> p.result), 0)) AS INTEGER) AS streak,
+  t.i - coalesce((SELECT max(o.i) FROM numbered o WHERE o.team_id = t.team_id AND o.i <= t.i AND o.home = 1), 0) AS road_games,
+  CAST(date_diff('day', CAST((SELECT max(g.local_date) FROM grain g WHERE g.pitcher = t.pitcher AND g.local_date < t.local_date) AS DATE),
+                 CAST(t.local_date AS DATE)) AS INTEGER) AS starter_rest_days
+FROM numbered t LEFT JOIN numbered p ON p.team_id = t.team_id AND p.i = t.i - 1
+"""
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each matchup feature's values in one season depart from all other seasons."""
+    return yearly_drift(build_matchup_table(spark, data_dir), bb.MATCHUP_FEATURES)
+
+
+FEATURE_DRIFT_REPORT_SQL = f"""
+WITH long AS (
+  SELECT Year, unnest({bb.MATCHUP_FEATURES}) AS feature, unnest([{", ".join(f"CAST({f} AS DOUBLE)" for f in bb.MATCHUP_FEATURES)}]) AS v
+  FROM ({MATCHUP_FEATURE_BUILD_SQL}) WHERE Year IS NOT NULL),
+sides AS (
+  SELECT y.Year, l.feature, l.v, l.Year = y.Year AS own, coalesce(round(l.v / nullif(max(abs(l.v)) OVER (PARTITION BY l.feature), 0), 9), 0) AS place
+  FROM (SELECT DISTINCT Year FROM long) y, long l),
+stats AS (
+  SELECT Year, feature, count(*) FILTER (own) AS n, count(*) FILTER (NOT own) AS n_other, count(v) FILTER (own) AS m, count(v) FILTER (NOT own) AS m_other,
+    avg(v) FILTER (own) - avg(v) FILTER (NOT own) AS shift, stddev_pop(v) FILTER (NOT own) AS spread
+  FROM sides GROUP BY ALL),
+below AS (
+  SELECT Year, feature, count(*) FILTER (own) OVER w AS a, count(*) FILTER (NOT own) OVER w AS b FROM sides WHERE v IS NOT NULL
+  WINDOW w AS (PARTITION BY Year, feature ORDER BY place RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT s.Year, s.feature, s.n, s.n_other, (s.n - s.m) / nullif(s.n, 0), (s.n_other - s.m_other) / nullif(s.n_other, 0),
+  s.shift / nullif(s.spread, 0), max(abs(b.a / nullif(s.m, 0) - b.b / nullif(s.m_other, 0)))
+FROM stats s LEFT JOIN below b ON b.Year = s.Year AND b.feature = s.feature
+GROUP BY ALL
+"""
+
+
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Player-game keys seen on more than one line of the batter or pitcher tables."""
     return bb.duplicate_keys(_t(spark, data_dir, "batter_counts"), _t(spark, data_dir, "pitcher_counts"))

@@ -13,7 +13,8 @@ JOBS = [(features, n) for n in [
     "starter_game_grain", "starter_rolling_rates", "starter_career_rates", "starter_fip_kbb", "corrected_starter_rates",
     "team_form_features", "weather_change_features", "lifetime_batting_average",
     "annual_batting_average", "duplicate_key_report", "matchup_feature_build", "matchup_side_features",
-    "batting_average_tables", "rolling_batting_transform", "head_to_head_record"]] + [(analysis, n) for n in [
+    "batting_average_tables", "rolling_batting_transform", "head_to_head_record",
+    "rest_and_streak_features", "feature_drift_report"]] + [(analysis, n) for n in [
     "column_roles", "binary_encode", "label_encode", "equal_width_bins_left", "equal_width_bins_right",
     "standard_scale", "column_describe", "column_quantiles", "distinct_level_counts", "contingency_counts",
     "box_summary", "violin_density", "density_grid", "scatter_summary", "fitted_curve", "pearson_pairs",
