@@ -53,7 +53,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").filter(~held_out)
-    model = toxicity.fit_toxicity(docs.join(labels, "doc_id", "left"))
+    model = toxicity.fit_toxicity(docs, labels)
     return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dugout.session import checkpoint_root
 
@@ -38,3 +39,15 @@ class Scratch:
             self.made.remove(name)
             path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}")
             path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def lowest_lots(ids: DataFrame, rows: int, most: int) -> DataFrame:
+    """The ``most`` rows of ``ids`` (one column, ``rows`` rows) whose ids have the smallest hashes.
+
+    Only hashes below a bound that about twice as many rows stay under are sorted, so one
+    task orders a few times ``most`` ids however large the table is.
+    """
+    lot = F.xxhash64(ids.columns[0])
+    share = (2 * most + 100) / max(rows, 1)
+    below = ids.filter(lot < int(-2**63 + share * 2**64)) if share < 1 else ids
+    return below.orderBy(lot, ids.columns[0]).limit(most)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dugout.llm.tables import Scratch
+from dugout.llm.tables import Scratch, lowest_lots
 from dugout.llm.words import LOWER, mixed, slices, words_of
 
 BUCKETS = 1 << 20
@@ -90,9 +90,13 @@ def non_negative_fit(toxic: np.ndarray, other: np.ndarray, prior: float, epochs:
     return w[:-1], float(w[-1])
 
 
-def fit_toxicity(docs: DataFrame, toxic_col: str = "toxic", id_col: str = "doc_id", text_col: str = "text",
+def fit_toxicity(docs: DataFrame, labels: DataFrame | None = None, toxic_col: str = "toxic", id_col: str = "doc_id", text_col: str = "text",
                  toxic_texts: int = 3000, other_texts: int = 9000, most_features: int = 400) -> ToxicityModel:
-    """Train on at most ``toxic_texts`` rows with label 1 and ``other_texts`` of all rows, chosen by a hash of their ids.
+    """Train on at most ``toxic_texts`` texts with label 1 and ``other_texts`` of all texts, chosen by a hash of their ids.
+
+    Labels stand in ``docs`` or, by id, in a table of their own.  The sample is
+    chosen from ids and labels alone; then only its texts are fetched.  Of rows
+    with equal ids, the smallest text is used; rows without an id are not.
 
     The class prior is the toxic share of all rows labelled 0 or 1.  Features
     that toxic texts have far more often than clean ones become inputs; how
@@ -109,11 +113,13 @@ def fit_toxicity(docs: DataFrame, toxic_col: str = "toxic", id_col: str = "doc_i
                 yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(feature.astype(np.int32)))],
                                                  ["toxic", "features"])
 
-    rows = docs.select(F.xxhash64(F.col(id_col)).alias("lot"), F.col(toxic_col).cast("int").alias("label"),
-                       F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-
-    def sample(some, most, toxic):
-        return some.orderBy("lot").limit(most).select("text", F.lit(toxic).alias("toxic"))
+    texts_by_id = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    ids = texts_by_id.select("id").filter("id is not null")
+    label = F.col(toxic_col).cast("int").alias("label")
+    if labels is None:
+        labelled = docs.select(F.col(id_col).alias("id"), label).filter("id is not null and label is not null")
+    else:
+        labelled = labels.select(F.col(id_col).alias("id"), label).filter("label is not null").join(ids, "id", "left_semi")
 
     def count(batches):
         """How many toxic and other texts of this partition have each feature."""
@@ -127,12 +133,16 @@ def fit_toxicity(docs: DataFrame, toxic_col: str = "toxic", id_col: str = "doc_i
         yield pa.RecordBatch.from_arrays([pa.array(have), pa.array(seen[0, have]), pa.array(seen[1, have])], ["feature", "in_toxic", "in_other"])
 
     scratch = Scratch(docs.sparkSession)
-    texts = scratch.write(sample(rows.filter("label = 1"), toxic_texts, True).union(sample(rows, other_texts, False))
+    all_toxic, all_clean = labelled.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+    n_rows = ids.count()
+    chosen = (lowest_lots(labelled.filter("label = 1").select("id"), all_toxic, toxic_texts).withColumn("toxic", F.lit(True))
+              .union(lowest_lots(ids, n_rows, other_texts).withColumn("toxic", F.lit(False))).distinct())
+    # At most toxic_texts + other_texts ids are broadcast.
+    texts = scratch.write(texts_by_id.join(F.broadcast(chosen), "id").groupBy("id", "toxic").agg(F.min("text").alias("text")).select("text", "toxic")
                           .mapInArrow(extract, "toxic boolean, features array<int>"), "sample")
     n_toxic, n_other = texts.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     model = ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -5.0)
     if n_toxic and n_other:
-        all_toxic, all_clean, n_rows = rows.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0), F.count("*")).first()
         prior = all_toxic / (all_toxic + all_clean) if all_clean else max(USUAL_SHARE, all_toxic / n_rows)
         # The share of toxic texts that have a feature, against the share expected if it told nothing, in standard errors.
         share, rate = F.col("in_toxic") / n_toxic, (F.col("in_other") + 0.5) / n_other

@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 
 from dugout.llm import decontamination, fm_index, language, near_duplicates, outliers, packing, repeats, token_files, tokens, toxicity
+from dugout.llm.tables import lowest_lots
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -203,6 +204,21 @@ def test_toxicity_on_texts_not_trained_on(spark, empty):
     assert toxicity.score_toxicity(empty, toxicity.fit_toxicity(empty)).count() == 0
 
 
+def test_labels_in_a_table_of_their_own(spark):
+    text = lambda i: " ".join(words(40, i) + ["vilething"] * (i % 4 == 0))  # a made-up insult
+    docs = spark.createDataFrame([(i, text(i)) for i in range(400)] * 2 + [(None, "vilething"), (500, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 == 0) if i % 3 else None) for i in range(300)] + [(9000, 1)], "doc_id long, toxic int")
+    found = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).filter("doc_id is not null").collect()
+    assert len(found) == 801 and all(r.predicted == (r.doc_id < 400 and r.doc_id % 4 == 0) for r in found)
+
+
+def test_lowest_lots_are_the_smallest_hashes(spark):
+    ids = spark.range(20000)
+    hashes = sorted((r.h, r.id) for r in ids.selectExpr("id", "xxhash64(id) as h").collect())
+    assert {r.id for r in lowest_lots(ids, 20000, 500).collect()} == {i for _, i in hashes[:500]}
+    assert lowest_lots(ids, 20000, 30000).count() == 20000
+
+
 def test_toxicity_where_much_is_toxic(spark):
     vile = " ".join(words(60, 5000) + ["vilething"])  # a made-up insult
     rows = [(i, vile if i % 3 == 0 else " ".join(words(60, i)), int(i % 3 == 0) if i % 5 < 2 else None) for i in range(900)]
