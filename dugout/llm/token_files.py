@@ -3,7 +3,7 @@
 Ids are replaced by their rank in the corpus, so frequent ones take one byte.
 Each rank is written in 1 to 4 bytes, low byte first.  Its length goes to a
 separate stream of control bytes, two bits each and four to a byte, so that
-numpy decodes a whole document by table lookups without a loop.
+numpy decodes many documents at once by table lookups without a loop.
 
 A folder of token files holds two Parquet tables, which Spark commits whole and
 reads from any store:
@@ -18,12 +18,14 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dugout.llm import tokens
 from dugout.llm.tables import Scratch
+from dugout.llm.words import slices
 
 #: The lengths of the four ranks that a control byte stands for.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
@@ -31,26 +33,48 @@ LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 MASKS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
 
 
-def pack_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
-    """Control bytes and data bytes of unsigned 32-bit numbers."""
+def bounds_of(sizes: np.ndarray) -> np.ndarray:
+    """Where each of several adjacent lists starts, and the end."""
+    return np.append(0, np.cumsum(sizes, dtype=np.int64))
+
+
+def pack_ranks(ranks: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Control bytes and data bytes of adjacent lists of unsigned 32-bit numbers, and the data bytes of each list.
+
+    Each list starts a control byte of its own, so a list of ``n`` numbers has ``ceil(n / 4)``.
+    """
     ranks = ranks.astype("<u4")
     code = (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
-    four = np.zeros(-(-len(code) // 4) * 4, np.uint8)
-    four[: len(code)] = code
+    starts, padded = bounds_of(sizes), bounds_of(-(-sizes // 4) * 4)
+    four = np.zeros(padded[-1], np.uint8)
+    four[np.arange(len(code)) + np.repeat(padded[:-1] - starts[:-1], sizes)] = code
     control = (four.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(1, dtype=np.uint8)
-    used = np.arange(4) <= code[:, None]
-    return control.tobytes(), ranks.view(np.uint8).reshape(-1, 4)[used].tobytes()
+    used = np.arange(4, dtype=np.uint8) <= code[:, None]
+    return control, ranks.view(np.uint8).reshape(-1, 4)[used], np.diff(bounds_of(code + 1)[starts])
+
+
+def unpack_ranks(control: np.ndarray, data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All numbers of the adjacent lists that ``pack_ranks`` wrote."""
+    starts, padded = bounds_of(sizes), bounds_of(-(-sizes // 4) * 4)
+    lengths = LENGTHS[control].reshape(-1)[np.arange(starts[-1]) + np.repeat(padded[:-1] - starts[:-1], sizes)]
+    at = np.cumsum(lengths, dtype=np.int64) - lengths
+    room = np.append(data, np.zeros(4, np.uint8))
+    from_each_byte = np.ndarray(len(data) + 1, "<u4", room, strides=(1,))  # the four bytes from every place on
+    return from_each_byte[at] & MASKS[lengths]
 
 
-def unpack_ranks(control: bytes, data: bytes, n: int) -> np.ndarray:
-    """The ``n`` numbers that ``pack_ranks`` wrote."""
-    lengths = LENGTHS[np.frombuffer(control, np.uint8)].reshape(-1)[:n]
-    starts = np.cumsum(lengths) - lengths
-    padded = np.frombuffer(data + b"\0\0\0", np.uint8)
-    words = np.zeros(n, np.uint32)
-    for i in range(4):
-        words |= padded[np.minimum(starts + i, len(padded) - 1)].astype(np.uint32) << np.uint32(8 * i)
-    return words & MASKS[lengths]
+def bytes_of(column: pa.Array) -> np.ndarray:
+    """The bytes of a binary column without nulls, one value after another."""
+    column = column.cast(pa.large_binary())
+    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset: column.offset + len(column) + 1]
+    raw = column.buffers()[2]
+    return np.frombuffer(raw, np.uint8)[offsets[0]: offsets[-1]] if raw is not None else np.zeros(0, np.uint8)
+
+
+def binary_column(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """A binary column whose values are the next ``sizes`` bytes of ``data`` each."""
+    offsets = bounds_of(sizes)
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))]).cast(pa.binary())
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 0,
@@ -74,19 +98,19 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
             texts = batch.column(1).to_pylist()
             for start, end in tokens.batches(texts):
                 ids, sizes = encoder.encode(texts[start:end])
-                stops = np.cumsum(sizes)
-                ids = np.insert(ids, stops, end_id).astype(kind)
-                stops = stops + np.arange(1, len(stops) + 1)
-                cut = [ids[a:b].tobytes() for a, b in zip(stops - sizes - 1, stops)]
+                ids = np.insert(ids.astype(kind), np.cumsum(sizes), end_id)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(start, end - start), pa.array([kind.itemsize] * len(cut), pa.int32()),
-                     pa.array(cut, pa.binary())], ["doc_id", "width", "ids"])
+                    [batch.column(0).slice(start, end - start), pa.array(np.full(len(sizes), kind.itemsize, np.int32)),
+                     binary_column(ids.view(np.uint8), (sizes + 1) * kind.itemsize)], ["doc_id", "width", "ids"])
+
+    def ids_of(batch):
+        return bytes_of(batch.column("ids")).view(f"<u{batch.column('width')[0].as_py()}")
 
     def count(batches):
         total = np.zeros(0, np.int64)
-        for batch in batches:
-            for width, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found = np.bincount(np.frombuffer(ids, f"<u{width}"))
+        for whole in batches:
+            for batch in slices(whole, "ids"):
+                found = np.bincount(ids_of(batch))
                 if len(found) > len(total):
                     found, total = total, found.astype(np.int64)
                 total[: len(found)] += found
@@ -105,17 +129,16 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
     def code(batches):
         part, before = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            rows = []
-            for doc, width, ids in zip(*(c.to_pylist() for c in batch.columns)):
-                ids = np.frombuffer(ids, f"<u{width}")
-                rows.append((part, doc, before, len(ids), *pack_ranks(rank_of[ids])))
+        for whole in batches:
+            for batch in slices(whole, "ids"):
+                ids = ids_of(batch)
+                sizes = pa.compute.binary_length(batch.column("ids")).to_numpy() // ids.itemsize
+                control, data, data_sizes = pack_ranks(rank_of[ids], sizes)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.full(len(sizes), part, np.int32)), batch.column("doc_id"), pa.array(before + bounds_of(sizes)[:-1]),
+                    pa.array(sizes.astype(np.int64)), binary_column(control, -(-sizes // 4)), binary_column(data, data_sizes)],
+                    ["part", "doc_id", "before", "n_tokens", "control", "data"])
                 before += len(ids)
-            if not rows:
-                continue
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
-                pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()))],
-                ["part", "doc_id", "before", "n_tokens", "control", "data"])
 
     (encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
      .mapInArrow(code, "part int, doc_id long, before long, n_tokens long, control binary, data binary")
@@ -137,11 +160,12 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     starts = totals.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
 
     def decode(batches):
-        for batch in batches:
-            doc, start, n, control, data = (c.to_pylist() for c in batch.columns)
-            ids = [by_rank[unpack_ranks(c, d, k)].tobytes() for c, d, k in zip(control, data, n)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(ids, pa.binary())],
-                                             ["doc_id", "start", "n_tokens", "ids"])
+        for whole in batches:
+            for batch in slices(whole, "data"):
+                sizes = batch.column("n_tokens").to_numpy()
+                ids = by_rank[unpack_ranks(bytes_of(batch.column("control")), bytes_of(batch.column("data")), sizes)]
+                yield pa.RecordBatch.from_arrays([*batch.columns[:3], binary_column(ids.view(np.uint8), 4 * sizes)],
+                                                 ["doc_id", "start", "n_tokens", "ids"])
 
     return (documents.join(starts, "part")
             .select("doc_id", (F.col("base") + F.col("before")).alias("start"), "n_tokens", "control", "data")

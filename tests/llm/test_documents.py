@@ -66,7 +66,10 @@ def test_chunks_give_the_ids_of_whole_texts(tokenizer_path):
 def test_ranks_survive_packing():
     ranks = np.array([0, 1, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 5], np.uint32)
     for n in range(len(ranks) + 1):
-        assert (token_files.unpack_ranks(*token_files.pack_ranks(ranks[:n]), n) == ranks[:n]).all()
+        for sizes in ([n], [0, n, 0], [n // 2, 0, n - n // 2], [1] * n):
+            control, data, data_sizes = token_files.pack_ranks(ranks[:n], np.array(sizes, np.int64))
+            assert len(data) == sum(data_sizes) and len(data_sizes) == len(sizes)
+            assert (token_files.unpack_ranks(control, data, np.array(sizes, np.int64)) == ranks[:n]).all()
 
 
 def test_token_files_round_trip(spark, docs, empty, tokenizer_path, tmp_path):
