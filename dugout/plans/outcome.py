@@ -10,6 +10,7 @@ retraining is asked for.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from dugout.operators.baseball import MATCHUP_FEATURES, MATCHUP_KEYS, WEATHER_CO
 from dugout.operators.history import materialize
 from dugout.operators.logistic import fit_logistic
 from dugout.operators.ranking import rank_predictors
+from dugout.operators.ratings import team_ratings
 from dugout.operators.upkeep import known_tables, upcoming_features
 from dugout.plans.features import build_matchup_table, game_tables, starter_game_grain
 from dugout.plans.reports import pair_screening
@@ -153,9 +155,10 @@ def forest_classifier(spark: SparkSession, data_dir: str, seed: int = 0) -> Data
     return mdl.score_binary(model, test_rows(spark, data_dir))
 
 
-def tuned_forest_pipeline(features: list[str], seed: int = 0):
-    """200 trees, depth 10, two rows per leaf, no bootstrap."""
-    return mdl.forest_pipeline(features, num_trees=200, max_depth=10, min_leaf=2, bootstrap=False, seed=seed)
+def fit_tuned_forest(train: DataFrame, features: list[str], seed: int = 0) -> PipelineModel:
+    """200 trees, depth 10, two rows per leaf, ten to split a node, no bootstrap."""
+    pipeline = mdl.forest_pipeline(features, num_trees=200, max_depth=10, min_leaf=2, bootstrap=False, seed=seed)
+    return mdl.without_small_splits(pipeline.fit(train), 10)
 
 
 def forest_tuned(spark: SparkSession, data_dir: str, model_path: str | None = None,
@@ -163,7 +166,7 @@ def forest_tuned(spark: SparkSession, data_dir: str, model_path: str | None = No
     """Tuned forest on the selected features, saved and reused unless ``retrain``."""
     features, train, test = _selected_inputs(spark, data_dir)
     path = model_path or _model_dir(spark, data_dir, "forest_tuned")
-    model = mdl.fit_or_load(path, lambda: tuned_forest_pipeline(features).fit(train), retrain)
+    model = mdl.fit_or_load(path, lambda: fit_tuned_forest(train, features), retrain)
     return mdl.score_binary(model, test)
 
 
@@ -281,8 +284,8 @@ def saved_model_reuse(spark: SparkSession, data_dir: str, model_path: str | None
     """
     features, train, test = _selected_inputs(spark, data_dir)
     path = model_path or _model_dir(spark, data_dir, "forest_reuse")
-    first = mdl.fit_or_load(path, lambda: tuned_forest_pipeline(features).fit(train), retrain)
-    second = mdl.fit_or_load(path, lambda: tuned_forest_pipeline(features).fit(train), False)
+    first = mdl.fit_or_load(path, lambda: fit_tuned_forest(train, features), retrain)
+    second = mdl.fit_or_load(path, lambda: fit_tuned_forest(train, features), False)
     before = mdl.score_binary(first, test).select("game_id", "label", F.col("prediction").alias("prediction_before"))
     after = mdl.score_binary(second, test).select("game_id", F.col("prediction").alias("prediction_after"))
     return before.join(after, "game_id")
@@ -342,6 +345,11 @@ def backtest(rows: DataFrame, features: list[str], num_trees: int = 100, seed: i
         F.col("Year").cast("int").alias("test_year"), "model", "n_train", "n_test", "home_win_share", "accuracy", "auc", "brier")
 
 
+def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strength of every team per year, from who beat whom."""
+    return team_ratings(read_table(spark, data_dir, "game"), read_table(spark, data_dir, "boxscore"))
+
+
 def season_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well models of earlier seasons predict the home wins of each season."""
     return backtest(prepared_rows(spark, data_dir), MATCHUP_FEATURES)
@@ -443,7 +451,7 @@ def game_outcome_model_comparison(spark: SparkSession, data_dir: str, retrain: b
                                                                   max_iter=max_iter).fit(train), retrain)
             out.append(_metrics("logit_tuned", mdl.score_binary(tuned, test), n_train, n_chosen))
             ftuned = mdl.fit_or_load(f"{base}/models/forest_tuned",
-                                     lambda: tuned_forest_pipeline(chosen).fit(train), retrain)
+                                     lambda: fit_tuned_forest(train, chosen), retrain)
             out.append(_metrics("forest_tuned", mdl.score_binary(ftuned, test), n_train, n_chosen))
             svm = mdl.fit_or_load(f"{base}/models/svm_rbf", lambda: _svm_model(train, chosen), retrain)
             out.append(_metrics("svm_rbf", mdl.score_binary(svm, test), n_train, n_chosen))
