@@ -138,7 +138,7 @@ def _selected_inputs(spark: SparkSession, data_dir: str) -> tuple[list[str], Dat
 
 def time_series_folds(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """Expanding time folds over the training rows ordered by game id."""
-    return mdl.time_series_folds(training_rows(spark, data_dir), "game_id", k).select(
+    return mdl.time_series_folds(training_rows(spark, data_dir).select("game_id"), "game_id", k).select(
         "game_id", "position", "test_fold")
 
 
