@@ -13,6 +13,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from dugout.operators import history
 from dugout.operators.history import previous_values, time_range_sums, trailing_sums
 
 
@@ -73,3 +74,23 @@ def test_time_range_sums_include_both_ends_and_ties(spark):
         for e, k, t, _ in rows:
             expected = sum(v for e2, _, t2, v in rows if e2 == e and t - dt.timedelta(days=100) <= t2 <= t)
             assert out[k] == expected
+
+
+@pytest.mark.parametrize("window_rows", [100, 1000])
+def test_short_and_long_entities_agree_with_chunks(spark, monkeypatch, window_rows):
+    """Whether an entity fits a window or is cut into ranges, its sums are the same."""
+    monkeypatch.setattr(history, "WINDOW_ROWS", window_rows)
+    df = spark.createDataFrame(_rows(), "e long, o long, v long")
+    rows = lambda d: sorted(d.select(*sorted(d.columns)).collect(), key=str)
+    frames = {"r": 3, "c": None}
+    assert rows(trailing_sums(df, ["e"], ["o"], {"v": F.col("v")}, frames)) == rows(trailing_sums(df, ["e"], ["o"], {"v": F.col("v")}, frames, n_chunks=4))
+    assert rows(previous_values(df, ["e"], ["o"], ["v"], offset=2)) == rows(previous_values(df, ["e"], ["o"], ["v"], offset=2, n_chunks=4))
+    ranges = [rows(time_range_sums(df, ["e"], ["e", "o"], "o", F.col("o") - 35, {"v": F.col("v")}, n_chunks=n)) for n in (None, 4)]
+    assert ranges[0] == ranges[1]
+
+
+def test_short_entities_move_each_row_once(spark):
+    """One exchange by entity gives all frames."""
+    df = spark.createDataFrame(_rows(), "e long, o long, v long")
+    out = trailing_sums(df, ["e"], ["o"], {"v": F.col("v")}, {"a": 3, "b": 20, "c": None})
+    assert out._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
