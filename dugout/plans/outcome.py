@@ -396,14 +396,16 @@ def selected_feature_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def game_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every scheduled game: which inputs it has, and whether it reaches the matchup table and the model rows."""
     game = read_table(spark, data_dir, "game").select("game_id", "home_team_id", "away_team_id", "home_pitcher", "away_pitcher")
-    starters = starter_game_grain(spark, data_dir).select("game_id", "pitcher").distinct()
     box = read_table(spark, data_dir, "boxscore").select("game_id", F.col("winner_home_or_away").isin("H", "A").alias("has_winner"), F.lit(True).alias("has_boxscore"))
     out = game.join(box, "game_id", "left")
-    for side in ("home", "away"):
-        out = out.join(starters.withColumnRenamed("pitcher", f"{side}_pitcher").withColumn(f"has_{side}_starter", F.lit(True)), ["game_id", f"{side}_pitcher"], "left")
-        for table, part in (("team_batting_counts", "batting"), ("team_pitching_counts", "bullpen")):
-            teams = read_table(spark, data_dir, table).select("game_id", F.col("team_id").alias(f"{side}_team_id")).distinct()
-            out = out.join(teams.withColumn(f"has_{side}_{part}", F.lit(True)), ["game_id", f"{side}_team_id"], "left")
+    sources = [("starter", "pitcher", starter_game_grain(spark, data_dir))]
+    sources += [(part, "team_id", read_table(spark, data_dir, table)) for table, part in (("team_batting_counts", "batting"), ("team_pitching_counts", "bullpen"))]
+    for part, entity, rows in sources:
+        # One row per game lists who has such a row, so every table moves once, by game, for both sides.
+        present = rows.groupBy("game_id").agg(F.collect_set(entity).alias("_present"))
+        name = {"pitcher": "{}_pitcher", "team_id": "{}_team_id"}[entity]
+        out = out.join(present, "game_id", "left").withColumns({
+            f"has_{side}_{part}": F.array_contains("_present", F.col(name.format(side))) for side in ("home", "away")}).drop("_present")
     complete = F.lit(True)
     for name in ["Year", *MATCHUP_FEATURES]:
         complete = complete & F.col(name).isNotNull()
