@@ -129,6 +129,9 @@ def without_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", t
     segments = segments.join(hot, "anchor", "left_anti").unionByName(apart)
     distinct = scratch.write(segments.groupBy("digest").agg(F.first("anchor").alias("anchor"), F.first("content").alias("content"),
                                                             F.min("_doc").alias("_doc")), "distinct")
+    # From here on each text is needed once, so the table with all copies makes room.
+    places = scratch.write(segments.select("digest", "_doc", "start"), "places")
+    scratch.drop("segments", "hot", "apart")
     scratch.release()
     shards = max(1, -(-distinct.count() // SHARD_SEGMENTS))
 
@@ -160,12 +163,12 @@ def without_repeats(docs: DataFrame, window: int = 13, id_col: str = "doc_id", t
             pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(earliest))], ["digest", "earliest"])
 
     matches = distinct.select("anchor", "content", "digest", "_doc").repartition(shards, "anchor").mapInArrow(search, "digest binary, earliest array<long>")
-    repeats = (segments.select("digest", "_doc", "start").join(matches, "digest")
+    repeats = (places.join(matches, "digest")
                .filter(F.exists("earliest", lambda d: d < F.col("_doc")))
                .select("_doc", F.struct("start", F.transform("earliest", lambda d: d < F.col("_doc")).alias("hit")).alias("r"))
                .groupBy("_doc").agg(F.collect_list("r").alias("_repeats")))
     repeats = scratch.write(repeats, "repeats")
-    scratch.drop("segments", "distinct", "hot", "apart")
+    scratch.drop("distinct", "places")
     scratch.release()
 
     def remove(batches):

@@ -159,6 +159,13 @@ def test_repeats_match_brute_force(docs, empty, monkeypatch, hot):
     assert repeats.without_repeats(empty).count() == 0
 
 
+def test_repeats_are_searched_without_a_table_of_all_copies(docs, monkeypatch):
+    held, write = {}, repeats.Scratch.write
+    monkeypatch.setattr(repeats.Scratch, "write", lambda self, df, name: held.update({name: set(self.made)}) or write(self, df, name))
+    repeats.without_repeats(docs)
+    assert held["repeats"] == {"distinct", "places"}
+
+
 def test_text_counts_match_brute_force():
     texts = [*odd_texts(), "a b\na b\n\n \nc", "x | y | z"]
     counts = outliers.text_counts(pa.array(texts))
